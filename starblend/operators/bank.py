@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starblend.config import DEFAULT_BROADCAST_BYTES, broadcast_if_bounded
+from starblend.config import DEFAULT_BROADCAST_BYTES
 from starblend.functions.vectors import dot, is_complete
 
 
@@ -62,31 +62,45 @@ class PackedBank:
     members: list[int]
     users: DataFrame  # user_id, uvecs
     movies: DataFrame  # movie_id, mvecs
+    max_rank: int = 0
 
     @property
     def size(self) -> int:
         return len(self.members)
 
 
+def _side_stats(factors: DataFrame, members: list[int]) -> tuple[int, int]:
+    row = (
+        factors.where(F.col("model_id").isin(members))
+        .agg(F.count(F.lit(1)), F.max(F.size("features")))
+        .first()
+    )
+    return int(row[0]), int(row[1] or 0)
+
+
+def _bounded(packed: DataFrame, rows: int, rank: int, max_bytes: int) -> DataFrame:
+    # every stored vector ends up in the packed side once: rows * (rank floats + overhead)
+    return F.broadcast(packed) if rows * (48 + 4 * rank) <= max_bytes else packed
+
+
 def pack_bank(
     user_factors: DataFrame,
     movie_factors: DataFrame,
     members: list[int],
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    max_rank: int = 64,
 ) -> PackedBank:
-    """Pack both sides; sides whose counted size fits are marked for broadcast."""
-    row_bytes = 32 + len(members) * (24 + 4 * max_rank)
-    users = pack_factors(user_factors, "user_id", members).withColumnRenamed(
-        "vecs", "uvecs"
-    )
-    movies = pack_factors(movie_factors, "movie_id", members).withColumnRenamed(
-        "vecs", "mvecs"
-    )
+    """Pack both sides. One small aggregate per side counts its vectors and
+    finds the longest; a side whose bytes are under ``max_broadcast_bytes`` is
+    marked for broadcast, a larger one is joined by shuffle."""
+    n_users, rank_u = _side_stats(user_factors, members)
+    n_movies, rank_m = _side_stats(movie_factors, members)
+    users = pack_factors(user_factors, "user_id", members).withColumnRenamed("vecs", "uvecs")
+    movies = pack_factors(movie_factors, "movie_id", members).withColumnRenamed("vecs", "mvecs")
     return PackedBank(
         members,
-        broadcast_if_bounded(users, row_bytes, max_broadcast_bytes),
-        broadcast_if_bounded(movies, row_bytes, max_broadcast_bytes),
+        _bounded(users, n_users, rank_u, max_broadcast_bytes),
+        _bounded(movies, n_movies, rank_m, max_broadcast_bytes),
+        max(rank_u, rank_m),
     )
 
 
@@ -95,7 +109,7 @@ def attach_vectors(df: DataFrame, bank: PackedBank, how: str = "inner") -> DataF
     return df.join(bank.users, "user_id", how).join(bank.movies, "movie_id", how)
 
 
-def prediction_vector() -> "F.Column":
+def prediction_vector(bank: PackedBank) -> "F.Column":
     """Per-member predictions from attached ``uvecs``/``mvecs``; NULL entries for
     members that cannot score the pair, NULL array when an id is unknown."""
     return F.zip_with("uvecs", "mvecs", lambda u, v: dot(u, v))
@@ -105,7 +119,7 @@ def score_rows(df: DataFrame, bank: PackedBank, how: str = "inner") -> DataFrame
     """Add ``predictions`` (one entry per member) to rows keyed by pair."""
     cols = df.columns
     return attach_vectors(df, bank, how).select(
-        *cols, prediction_vector().alias("predictions")
+        *cols, prediction_vector(bank).alias("predictions")
     )
 
 
@@ -118,7 +132,7 @@ def complete_rows(df: DataFrame, bank: PackedBank) -> DataFrame:
     """
     cols = df.columns
     kept = F.filter(
-        F.array(prediction_vector()), lambda p: is_complete(p, bank.size)
+        F.array(prediction_vector(bank)), lambda p: is_complete(p, bank.size)
     )
     return attach_vectors(df, bank, "inner").select(
         *cols, F.explode(kept).alias("predictions")

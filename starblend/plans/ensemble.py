@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starblend.functions import vectors as V
+from starblend.functions.batched import COMBINER_NAMES, combine_all
 from starblend.operators import bank as B
 from starblend.operators import blending as BL
 from starblend.sources import tables as T
@@ -58,34 +59,34 @@ def ensemble_coverage(spark: SparkSession, root: str) -> DataFrame:
     return B.ensemble_coverage(T.ratings(spark, root), load_bank(spark, root))
 
 
-def _combine(spark: SparkSession, root: str, fn: Callable[[Column], Column]) -> DataFrame:
+def _combine(spark: SparkSession, root: str, name: str) -> DataFrame:
     vecs = ensemble_vectors(spark, root)
-    return vecs.select("user_id", "movie_id", fn(F.col("predictions")).alias("value"))
+    return vecs.select("user_id", "movie_id", combine_all("predictions")[name].alias("value"))
 
 
 def interquartile_mean(spark: SparkSession, root: str) -> DataFrame:
     """Trimmed mean of each complete vector."""
-    return _combine(spark, root, V.interquartile_mean)
+    return _combine(spark, root, "interquartile_mean")
 
 
 def median_literal(spark: SparkSession, root: str) -> DataFrame:
     """The original job's median (one place too high) of each vector."""
-    return _combine(spark, root, V.median_literal)
+    return _combine(spark, root, "median_literal")
 
 
 def median_textbook(spark: SparkSession, root: str) -> DataFrame:
     """Ordinary median of each complete vector."""
-    return _combine(spark, root, V.median_textbook)
+    return _combine(spark, root, "median_textbook")
 
 
 def vote_literal(spark: SparkSession, root: str) -> DataFrame:
     """The original job's bucket vote, electing the rarest bucket."""
-    return _combine(spark, root, V.vote_literal)
+    return _combine(spark, root, "vote_literal")
 
 
 def vote_textbook(spark: SparkSession, root: str) -> DataFrame:
     """Majority vote over nearest half-star buckets."""
-    return _combine(spark, root, V.vote_textbook)
+    return _combine(spark, root, "vote_textbook")
 
 
 def round_to_half(spark: SparkSession, root: str) -> DataFrame:
@@ -131,12 +132,15 @@ def evaluate_blend(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def predictor_columns(weights: list[float]) -> dict[str, Column]:
-    """The stored blender and the five combiners as columns of ``predictions``."""
-    cols = {"blend": V.weighted_sum("predictions", weights)}
-    for name, fn in V.COMBINERS.items():
-        cols[name] = fn(F.col("predictions"))
-    return cols
+def predictor_values(rows: DataFrame, weights: list[float]) -> DataFrame:
+    """Stacking rows with one column per predictor: the stored blender
+    ('blend') and the five combiners, computed in one batched pass."""
+    blend = V.weighted_sum("predictions", weights).alias("blend")
+    staged = rows.select("rating", blend, combine_all("predictions").alias("_c"))
+    return staged.select("rating", "blend", *[F.col("_c")[n].alias(n) for n in COMBINER_NAMES])
+
+
+PREDICTORS = ["blend", *COMBINER_NAMES]
 
 
 def score_predictors(rows: DataFrame, predictors: dict[str, Column]) -> DataFrame:
@@ -169,7 +173,7 @@ def score_stored_ensemble(spark: SparkSession, root: str) -> DataFrame:
     bank = load_bank(spark, root)
     w = stored_weights(spark, root, bank.members)
     rows = B.labeled_examples(T.ratings(spark, root), bank)
-    return score_predictors(rows, predictor_columns(w))
+    return score_predictors(predictor_values(rows, w), {n: F.col(n) for n in PREDICTORS})
 
 
 def evaluate_combiner(
@@ -280,51 +284,37 @@ def best_setting(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _metric(stage, metric: str, value) -> Column:
+    stage = F.lit(stage) if isinstance(stage, str) else stage
+    return F.struct(
+        stage.alias("stage"),
+        F.lit(metric).alias("metric"),
+        F.col(value).cast("double").alias("value"),
+    )
+
+
 def ensemble_report_frame(spark: SparkSession, root: str) -> DataFrame:
     """The stored ensemble's run report as (stage, metric, value) rows."""
     ratings = T.ratings(spark, root)
     bank = load_bank(spark, root)
     w = stored_weights(spark, root, bank.members)
     inp = ratings.agg(
-        F.count(F.lit(1)).cast("double").alias("n_rows"),
-        F.count("rating").cast("double").alias("n_scorable"),
+        F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_scorable")
     ).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("input").alias("stage"), F.lit("n_rows").alias("metric"), F.col("n_rows").alias("value")),
-                F.struct(F.lit("input"), F.lit("n_scorable"), F.col("n_scorable")),
-            )
-        )
+        F.inline(F.array(_metric("input", "n_rows", "n_rows"), _metric("input", "n_scorable", "n_scorable")))
     )
+    stage = F.concat(F.lit("member_"), F.col("model_id").cast("string"))
     members = B.member_rmse(ratings, bank).select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.concat(F.lit("member_"), F.col("model_id").cast("string")).alias("stage"),
-                    F.lit("n_unpredicted").alias("metric"),
-                    F.col("n_unpredicted").cast("double").alias("value"),
-                ),
-                F.struct(
-                    F.concat(F.lit("member_"), F.col("model_id").cast("string")),
-                    F.lit("rmse"),
-                    F.col("rmse"),
-                ),
-            )
-        )
+        F.inline(F.array(_metric(stage, "n_unpredicted", "n_unpredicted"), _metric(stage, "rmse", "rmse")))
     )
     coverage = B.ensemble_coverage(ratings, bank).select(
-        F.lit("ensemble").alias("stage"),
-        F.lit("n_complete").alias("metric"),
-        F.col("n_complete").cast("double").alias("value"),
+        F.inline(F.array(_metric("ensemble", "n_complete", "n_complete")))
     )
     rows = B.labeled_examples(ratings, bank)
-    preds = score_predictors(rows, predictor_columns(w)).select(
-        F.inline(
-            F.array(
-                F.struct(F.col("predictor").alias("stage"), F.lit("n_scored").alias("metric"), F.col("n_scored").cast("double").alias("value")),
-                F.struct(F.col("predictor"), F.lit("rmse"), F.col("rmse")),
-            )
-        )
+    name = F.col("predictor")
+    values = predictor_values(rows, w)
+    preds = score_predictors(values, {n: F.col(n) for n in PREDICTORS}).select(
+        F.inline(F.array(_metric(name, "n_scored", "n_scored"), _metric(name, "rmse", "rmse")))
     )
     return inp.unionByName(members).unionByName(coverage).unionByName(preds)
 
