@@ -378,10 +378,13 @@ def save_blender(spark: SparkSession, root: str) -> DataFrame:
 
 # -- SQL statements of the same results --------------------------------------
 
-_MEMBER_PREDICTIONS_CTE = """
+def member_predictions_cte(pairs: str) -> str:
+    """CTEs ``pred`` (per pair and member) and ``vec`` (complete vectors) for
+    the pairs selected by ``pairs``."""
+    return """
 uf AS (SELECT DISTINCT model_id, user_id, features FROM user_factors),
 mf AS (SELECT DISTINCT model_id, movie_id, features FROM movie_factors),
-pairs AS (SELECT DISTINCT user_id, movie_id FROM movie_ratings),
+pairs AS ({pairs}),
 raw AS (
   SELECT p.user_id, p.movie_id, m.model_id,
          CASE WHEN len(u.features) = len(v.features) THEN
@@ -401,7 +404,10 @@ vec AS (
          list(prediction ORDER BY model_id) AS predictions
   FROM pred GROUP BY user_id, movie_id
   HAVING count(*) = (SELECT n FROM nm))
-"""
+""".replace("{pairs}", pairs)
+
+
+_MEMBER_PREDICTIONS_CTE = member_predictions_cte("SELECT DISTINCT user_id, movie_id FROM movie_ratings")
 
 MEMBER_PREDICTIONS_SQL = (
     "WITH " + _MEMBER_PREDICTIONS_CTE
@@ -590,3 +596,76 @@ ORDER BY mean_rmse ASC NULLS LAST, param_id LIMIT 1"""
 )
 
 SAVE_BLENDER_SQL = "SELECT CAST(model_id AS INT) AS model_id, weight FROM blend_weights"
+
+
+def _named_vote_cte(name: str, buckets: str, pick: str) -> str:
+    return f""", {name}_b AS (SELECT user_id, movie_id, unnest({buckets}) AS bucket FROM vec),
+{name}_h AS (SELECT user_id, movie_id, bucket, count(*) AS votes FROM {name}_b GROUP BY ALL),
+{name} AS (SELECT user_id, movie_id, avg(bucket) AS value FROM {name}_h
+  WHERE (user_id, movie_id, votes) IN
+    (SELECT (user_id, movie_id, {pick}(votes)) FROM {name}_h GROUP BY user_id, movie_id)
+  GROUP BY user_id, movie_id)
+"""
+
+
+_COMBINED_CTE = (
+    _MEMBER_PREDICTIONS_CTE
+    + _BLEND_CTE
+    + _named_vote_cte("vl", _LITERAL_BUCKETS, "min")
+    + _named_vote_cte("vt", _TEXTBOOK_BUCKETS, "max")
+    + f""", comb AS (
+  SELECT user_id, movie_id,
+    CASE WHEN (3 * len(predictions)) // 4 > len(predictions) // 4 THEN
+      list_avg(list_slice({_SORTED}, len(predictions) // 4 + 1, (3 * len(predictions)) // 4)) END AS interquartile_mean,
+    CASE WHEN len(predictions) <= 2 THEN NULL
+         WHEN len(predictions) % 2 = 1 THEN {_SORTED}[len(predictions) // 2 + 2]
+         ELSE ({_SORTED}[len(predictions) // 2 + 1] + {_SORTED}[len(predictions) // 2 + 2]) / 2 END AS median_literal,
+    ({_SORTED}[(len(predictions) - 1) // 2 + 1] + {_SORTED}[len(predictions) // 2 + 1]) / 2 AS median_textbook
+  FROM vec),
+labeled AS (
+  SELECT r.rating, b.value AS blend, c.interquartile_mean, c.median_literal, c.median_textbook,
+         vl.value AS vote_literal, vt.value AS vote_textbook
+  FROM movie_ratings r JOIN vec v USING (user_id, movie_id)
+  JOIN blend b USING (user_id, movie_id) JOIN comb c USING (user_id, movie_id)
+  JOIN vl USING (user_id, movie_id) JOIN vt USING (user_id, movie_id)
+  WHERE r.rating IS NOT NULL)
+"""
+)
+
+
+def _predictor_sql(col: str) -> str:
+    return (
+        f"SELECT '{col}' AS predictor, count(*) AS n_rows, count({col}) AS n_scored, "
+        f"sqrt(avg((rating - {col}) ^ 2)) AS rmse FROM labeled"
+    )
+
+
+SCORE_STORED_ENSEMBLE_SQL = "WITH " + _COMBINED_CTE + "\nUNION ALL\n".join(
+    _predictor_sql(c) for c in PREDICTORS
+)
+
+MEMBER_PREDICTION_PROFILE_SQL = (
+    "WITH " + _MEMBER_PREDICTIONS_CTE
+    + """, prof AS (
+  SELECT model_id, count(*) AS n_pairs,
+    count(*) FILTER (WHERE abs(prediction) < 0.01) AS n_near_zero,
+    count(*) FILTER (WHERE prediction BETWEEN 0.5 AND 5) AS n_in_range,
+    min(prediction) AS min_prediction, max(prediction) AS max_prediction,
+    avg(prediction) AS mean_prediction, stddev_samp(prediction) AS stddev_prediction
+  FROM pred GROUP BY model_id)
+SELECT CAST(m.model_id AS INT) AS model_id, CAST(m.param_id AS INT) AS param_id, CAST(m.fold AS INT) AS fold,
+  CAST(g.rank AS INT) AS rank, g.reg_param,
+  coalesce(p.n_pairs, 0) AS n_pairs, coalesce(p.n_near_zero, 0) AS n_near_zero,
+  coalesce(p.n_in_range, 0) AS n_in_range, p.min_prediction, p.max_prediction,
+  p.mean_prediction, p.stddev_prediction
+FROM member_models m LEFT JOIN prof p USING (model_id) LEFT JOIN als_grid g USING (param_id)"""
+)
+
+BLENDER_ITERATIONS_SQL = (
+    "WITH " + _MEMBER_PREDICTIONS_CTE
+    + """, labeled AS (SELECT r.rating FROM movie_ratings r JOIN vec v USING (user_id, movie_id)
+                 WHERE r.rating IS NOT NULL)
+SELECT count(*) AS n_rows,
+  CAST(CASE WHEN count(*) > 0 THEN greatest(5, 10000000 // count(*) + 1) END AS INT) AS iterations
+FROM labeled"""
+)

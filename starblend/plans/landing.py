@@ -13,6 +13,7 @@ from starblend.config import run_dir
 from starblend.functions import vectors as V
 from starblend.functions.vectors import is_complete
 from starblend.operators import bank as B
+from starblend.plans import ensemble as E
 from starblend.plans.ensemble import load_bank, stored_weights
 from starblend.sources import rating_files as RF
 from starblend.sources import tables as T
@@ -166,3 +167,15 @@ WHERE NOT regexp_matches(regexp_replace(line, '\r$', ''), '^\s*$')
 GROUP BY file_path, regexp_replace(line, '\r$', '')
 HAVING count(*) >= 2
 """
+
+SCORE_LANDED_FILES_SQL = (
+    "WITH " + _PARSE_CTE + ", acc AS (SELECT file_path, CAST(user_id AS BIGINT) AS user_id, "
+    "CAST(movie_id AS BIGINT) AS movie_id, rating FROM parsed WHERE reason IS NULL), "
+    + E.member_predictions_cte("SELECT DISTINCT user_id, movie_id FROM acc")
+    + E._BLEND_CTE
+    + """SELECT p.file_path, count(*) AS n_lines, count(*) FILTER (WHERE p.reason IS NULL) AS n_accepted,
+  count(b.value) AS n_scored, sqrt(avg((p.rating - b.value) ^ 2)) AS rmse
+FROM parsed p
+LEFT JOIN blend b ON p.reason IS NULL AND b.user_id = p.user_id AND b.movie_id = p.movie_id
+GROUP BY p.file_path"""
+)

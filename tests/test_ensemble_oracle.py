@@ -26,6 +26,9 @@ CASES = [
     ("mean_cv_score", E.MEAN_CV_SCORE_SQL, ["param_id"]),
     ("best_setting", E.BEST_SETTING_SQL, None),
     ("save_blender", E.SAVE_BLENDER_SQL, ["model_id"]),
+    ("score_stored_ensemble", E.SCORE_STORED_ENSEMBLE_SQL, ["predictor"]),
+    ("member_prediction_profile", E.MEMBER_PREDICTION_PROFILE_SQL, ["model_id"]),
+    ("blender_iterations", E.BLENDER_ITERATIONS_SQL, None),
 ]
 
 

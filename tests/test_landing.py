@@ -12,6 +12,7 @@ CASES = [
     ("quarantine_rating_lines", L.QUARANTINE_RATING_LINES_SQL, ["file_path", "line_no"]),
     ("file_header_lines", L.FILE_HEADER_LINES_SQL, ["file_path"]),
     ("duplicate_lines", L.DUPLICATE_LINES_SQL, ["file_path", "line"]),
+    ("score_landed_files", L.SCORE_LANDED_FILES_SQL, ["file_path"]),
 ]
 
 
