@@ -76,7 +76,7 @@ def interquartile_mean(preds) -> Column:
 
 
 def median_literal(preds) -> Column:
-    """The original job's median, one place too high.
+    """The literal median, one place above the middle.
 
     Odd n: sorted[n/2 + 1]. Even n: mean of sorted[n/2] and sorted[n/2 + 1].
     n of two or less has no such entries and gives NULL.
@@ -158,7 +158,7 @@ def _vote(preds, mode: str, pick) -> Column:
 
 
 def vote_literal(preds) -> Column:
-    """The original job's vote: mean of the buckets with the *fewest* votes."""
+    """The literal vote: mean of the buckets with the *fewest* votes."""
     return _vote(preds, "literal", F.array_min)
 
 

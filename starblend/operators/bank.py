@@ -212,7 +212,7 @@ def member_rmse(ratings: DataFrame, bank: PackedBank) -> DataFrame:
 
 
 def member_rmse_literal(ratings: DataFrame, bank: PackedBank) -> DataFrame:
-    """Per member, scored as the original job joined pairs: a pair rated d
+    """Per member, scored through a pair-to-pair join: a pair rated d
     times gets d predictions, each joined to its d ratings (d*d rows).
 
     Aggregated per pair first (partial aggregation), then globally: a pair's

@@ -50,7 +50,7 @@ def member_rmse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_rmse_literal(spark: SparkSession, root: str) -> DataFrame:
-    """Per member, scored with the pair join of the original job (d^2 rows)."""
+    """Per member, scored through a pair-to-pair join (a pair rated d times counts d^2 times)."""
     return B.member_rmse_literal(T.ratings(spark, root), load_bank(spark, root))
 
 
@@ -70,7 +70,7 @@ def interquartile_mean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def median_literal(spark: SparkSession, root: str) -> DataFrame:
-    """The original job's median (one place too high) of each vector."""
+    """The literal median (one place above the middle) of each vector."""
     return _combine(spark, root, "median_literal")
 
 
@@ -80,7 +80,7 @@ def median_textbook(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vote_literal(spark: SparkSession, root: str) -> DataFrame:
-    """The original job's bucket vote, electing the rarest bucket."""
+    """The literal bucket vote, electing the rarest bucket."""
     return _combine(spark, root, "vote_literal")
 
 
@@ -348,7 +348,7 @@ def train_blender_ridge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_blender_sgd_literal(spark: SparkSession, root: str) -> DataFrame:
-    """The original job's full-batch gradient descent blender (100 steps of
+    """The literal full-batch gradient descent blender (100 steps of
     size 1/sqrt(t)), exposing its diverged weights."""
     bank, rows = _blender_rows(spark, root)
     return BL.fit_gradient_descent(spark, rows, bank.members, steps=100, step=1.0)

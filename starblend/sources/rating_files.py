@@ -3,9 +3,9 @@
 Raw files arrive as lines: ``rating_lines(file_path, line_no, line)``. A
 ``.csv`` file separates ``user,movie,rating,timestamp`` by commas and starts
 with a header line, which is dropped unread; a ``.dat`` file separates by
-``::`` and has no header. The rules follow the original parser (Java string
-splitting and number parsing), stated as column expressions so that parsing
-runs next to the scan:
+``::`` and has no header. The rules are those of Java string splitting and
+number parsing, stated as column expressions so that parsing runs next to the
+scan:
 
 - one trailing ``\\r`` is removed;
 - splitting drops trailing empty fields, so one trailing separator passes;
@@ -50,7 +50,7 @@ DECIMAL_PATTERN = r"^[\x00-\x20]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\x00-\x
 
 
 def _integer(field: Column, type_name: str) -> Column:
-    """An integer field in the original parser's syntax, NULL when invalid or
+    """An integer field in Java integer syntax, NULL when invalid or
     out of range for ``type_name``."""
     ascii_digits = F.translate(field, _DIGITS_FROM, _DIGITS_TO)
     return F.when(field.rlike(INTEGER_PATTERN), ascii_digits.try_cast(type_name))
