@@ -186,3 +186,57 @@ def ingest(parsed: DataFrame, ratings_dir: str, quarantine_dir: str) -> None:
             ).parquet(out)
     finally:
         parsed.unpersist()
+
+
+def read_lines(spark, path: str) -> DataFrame:
+    """Landed files under ``path`` as ``(file_path, line_no, line)`` rows.
+
+    Line numbers are exact per file without gathering a file in one task:
+    each input split knows its byte offset in its file, rows keep their order
+    within a split, so a row's number is the count of the file's rows in
+    earlier splits plus its position in its own split. The per-split counts
+    (one row per split) are the only thing combined across tasks. A trailing
+    carriage return is kept, as it is part of the stored line.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col("value").alias("line"),
+    )
+    blocks = raw.groupBy("file_path", "block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "file_path", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    return raw.join(F.broadcast(offsets), ["file_path", "block"]).select(
+        "file_path",
+        (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
+        "line",
+    )
+
+
+def read_ratings_csv(spark, path: str, sep: str = ",", header: bool = True) -> DataFrame:
+    """Strictly typed ratings from clean files: ``user,movie,rating,timestamp``
+    with ``sep`` (',' or '::'), failing on the first malformed line. For
+    landed files that may hold bad lines, use ``read_lines`` and
+    ``parse_lines``, which quarantine instead of failing."""
+    schema = "user_id int, movie_id int, rating double, ts bigint"
+    df = (
+        spark.read.schema(schema)
+        .option("sep", sep)
+        .option("header", header)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    nulls = F.col("user_id").isNull() | F.col("movie_id").isNull() | F.col("rating").isNull() | F.col("ts").isNull()
+    return df.select(
+        F.when(nulls, F.raise_error(F.lit("empty field in rating file"))).otherwise(F.col("user_id")).alias("user_id"),
+        "movie_id",
+        "rating",
+        "ts",
+    )

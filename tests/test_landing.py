@@ -98,3 +98,35 @@ def test_ingest_is_idempotent(spark, tmp_path):
         ~(F.col("file_path").endswith(".csv") & (F.col("line_no") == 1))
     ).count()
     assert n1 + q1 == total
+
+
+def test_read_lines_numbers_each_file(spark, tmp_path):
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    # made-up rating files, one large enough to be read in several splits
+    big = ["userId,movieId,rating,timestamp"] + [f"{i},{i % 97},{(i % 10) / 2 + 0.5},{900000000 + i}" for i in range(60000)]
+    (folder / "big.csv").write_text("\n".join(big) + "\n")
+    (folder / "small.dat").write_text("1::2::3.5::4\r\n5::6::2.0::7\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        lines = RF.read_lines(spark, str(folder))
+        got = {(r.file_path.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {("big.csv", i + 1): text for i, text in enumerate(big)}
+    want[("small.dat", 1)] = "1::2::3.5::4\r"
+    want[("small.dat", 2)] = "5::6::2.0::7\r"
+    assert got == want
+    parsed = RF.parse_lines(lines)
+    assert parsed.where("reason IS NOT NULL").count() == 0
+    assert parsed.count() == 60002
+
+
+def test_read_ratings_csv(spark, tmp_path):
+    p = tmp_path / "r.csv"
+    p.write_text("userId,movieId,rating,timestamp\n1,10,3.5,940000000\n2,10,0.5,940000047\n")
+    rows = RF.read_ratings_csv(spark, str(p)).collect()
+    assert [tuple(r) for r in rows] == [(1, 10, 3.5, 940000000), (2, 10, 0.5, 940000047)]
+    q = tmp_path / "r.dat"
+    q.write_text("1::10::3.5::940000000\n")
+    assert [tuple(r) for r in RF.read_ratings_csv(spark, str(q), sep="::", header=False).collect()] == [(1, 10, 3.5, 940000000)]
