@@ -105,8 +105,12 @@ def pack_bank(
 
 
 def attach_vectors(df: DataFrame, bank: PackedBank, how: str = "inner") -> DataFrame:
-    """Join rows with ``user_id``/``movie_id`` to both packed sides."""
-    return df.join(bank.users, "user_id", how).join(bank.movies, "movie_id", how)
+    """Join rows with ``user_id``/``movie_id`` to both packed sides.
+
+    The movie side (the small, usually broadcast one) is joined first, so an
+    inner join drops rows of unknown movies before any shuffle by user.
+    """
+    return df.join(bank.movies, "movie_id", how).join(bank.users, "user_id", how)
 
 
 def prediction_vector(bank: PackedBank) -> "F.Column":
