@@ -81,3 +81,33 @@ def test_compare_models_dev_runs_on_empty_sample(spark):
     rows = TR.compare_models_dev(spark, sf_dir("sf0.001")).collect()
     assert len(rows) == 7
     assert len({r.n_rows for r in rows}) == 1
+
+
+def test_tuning_laws(spark, tmp_path):
+    from starblend.operators import splits as SP
+    from starblend.operators import tuning as TU
+    from starblend.sources import storage
+
+    root = sf_dir("sf0.01")
+    split = TR.write_splits(spark, spark.read.parquet(f"{root}/movie_ratings.parquet"), SP.FIVE_WAYS, 42, str(tmp_path / "s"))
+    settings = TU.settings_of(spark.read.parquet(f"{root}/als_grid.parquet"))
+    run = TU.cross_validate(spark, split, settings, 4, str(tmp_path / "bank"))
+    scores = {(r.param_id, r.fold): r for r in run.scores.collect()}
+    assert len(scores) == 32
+    for f in range(4):
+        assert len({scores[(s.param_id, f)].n_unpredicted for s in settings}) == 1
+        for s in settings:
+            if s.reg_param == 1.0:
+                heavy = [t for t in settings if t.reg_param == 10.0 and t.rank == s.rank]
+                assert all(scores[(s.param_id, f)].rmse < scores[(t.param_id, f)].rmse for t in heavy)
+    users, movies, members = storage.load_bank(spark, run.bank_dir)
+    assert members.count() == 32
+    ranks = {s.param_id: s.rank for s in settings}
+    lengths = users.join(members, "model_id").groupBy("param_id").agg(F.collect_set(F.size("features")).alias("l")).collect()
+    assert all(r.l == [ranks[r.param_id]] for r in lengths)
+    # each member holds exactly the users of its training folds
+    for f in range(4):
+        train_users = {r[0] for r in split.where(f"fold IS NOT NULL AND fold <> {f}").select("user_id").distinct().collect()}
+        member = TU.member_id(0, f, 4)
+        held = {r[0] for r in users.where(F.col("model_id") == member).select("user_id").collect()}
+        assert held == train_users
