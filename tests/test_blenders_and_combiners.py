@@ -102,3 +102,19 @@ def test_batched_equals_native(spark, batch):
     for a, b in zip(native, fast):
         for x, y in zip(a, b):
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_caller_supplied_pandas_combiner(spark, stacking):
+    import pandas as pd
+
+    root, x, y = stacking
+
+    @F.pandas_udf("double")
+    def vector_mean(p: pd.Series) -> pd.Series:
+        return p.map(lambda v: float(np.mean(v)))
+
+    rows = E.labeled_examples(spark, root)
+    got = E.evaluate_combiner(rows, vector_mean, "mean").first()
+    want = math.sqrt(np.mean((y - x.mean(axis=1)) ** 2))
+    assert got.n_rows == len(y) and got.n_scored == len(y)
+    assert math.isclose(got.rmse, want, rel_tol=1e-9)
