@@ -1,24 +1,31 @@
 """Merging batches of the rating feed into a stored table keyed by pair.
 
 The table is a folder of Parquet versions ``v=<n>`` and a log ``_log`` of
-``(version, batch key)`` rows. A merge writes the next version as the latest
-row per pair over the current version and the pending batches, then appends
-their keys to the log. Keys already logged are skipped, so merging a batch
-twice changes nothing; a merge interrupted before its log append is redone
-under the same version number.
-
-The latest-row rule (greatest ts, then later arrival, then larger rating) is
-a maximum, so merging several pending daily batches in one pass gives the same
-table as merging them one after another in date order.
+``(version, kind, batch key)`` rows. A merge writes only the pending
+batches, reduced to one row per pair, as a *delta* version and logs their
+keys; keys already logged are skipped, so merging a batch twice changes
+nothing, and a merge interrupted before its log append is redone under the
+same version number. Every ``compact_every`` deltas, a *base* version folds
+the last base and the deltas into one row per pair. Reading takes the last
+base plus the deltas after it and keeps the latest row per pair, an
+aggregate combined per task before any shuffle.
+
+A daily merge therefore costs the size of its batch, not of the table. The
+latest-row rule (greatest ts, then later arrival, then larger rating) is a
+maximum, so merging pending daily batches in one pass or one by one in date
+order gives the same table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW_COLUMNS = ["user_id", "movie_id", "rating", "ts", "ingested_at"]
+COMPACT_EVERY = 8
 
 
 def _log(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -28,15 +35,14 @@ def _log(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
 
 
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    log = _log(spark, table_dir)
-    return None if log is None else log.agg(F.max("version")).first()[0]
-
-
-def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current version's rows, or None for a table never written."""
-    v = current_version(spark, table_dir)
-    return None if v is None else spark.read.parquet(f"{table_dir}/v={v}")
+def _layout(log: DataFrame) -> tuple[int | None, list[int]]:
+    """The last base version and the delta versions after it (a few rows per
+    version, so the version list is read to the driver)."""
+    versions = sorted({(int(r["version"]), r["kind"]) for r in log.select("version", "kind").collect()})
+    bases = [v for v, k in versions if k == "base"]
+    base = bases[-1] if bases else None
+    deltas = [v for v, k in versions if k == "delta" and (base is None or v > base)]
+    return base, deltas
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
@@ -50,7 +56,26 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_batches(spark: SparkSession, table_dir: str, rows: DataFrame, batch_col: str) -> int:
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The table's rows, one per pair, or None for a table never written."""
+    log = _log(spark, table_dir)
+    if log is None:
+        return None
+    base, deltas = _layout(log)
+    parts = ([base] if base is not None else []) + deltas
+    frames = [spark.read.parquet(f"{table_dir}/v={v}") for v in parts]
+    if len(frames) == 1 and base is not None:
+        return frames[0]
+    return latest_rows(reduce(DataFrame.unionByName, frames))
+
+
+def merge_batches(
+    spark: SparkSession,
+    table_dir: str,
+    rows: DataFrame,
+    batch_col: str,
+    compact_every: int = COMPACT_EVERY,
+) -> int:
     """Merge the batches of ``rows`` (keyed by ``batch_col``) not merged yet
     into the table; return how many were merged."""
     log = _log(spark, table_dir)
@@ -60,11 +85,24 @@ def merge_batches(spark: SparkSession, table_dir: str, rows: DataFrame, batch_co
     keys = [r[0] for r in pending.select(batch_col).distinct().collect()]
     if not keys:
         return 0
+    batch_type = pending.schema[batch_col].dataType.simpleString()
+    schema = f"version int, kind string, batch {batch_type}"
     version = 0 if log is None else log.agg(F.max("version")).first()[0] + 1
-    incoming = pending.select(*ROW_COLUMNS)
-    if log is not None:
-        incoming = incoming.unionByName(read_table(spark, table_dir))
-    latest_rows(incoming).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-    entries = spark.createDataFrame([(version, k) for k in keys], f"version int, batch {pending.schema[batch_col].dataType.simpleString()}")
+    latest_rows(pending.select(*ROW_COLUMNS)).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
+    entries = spark.createDataFrame([(version, "delta", k) for k in keys], schema)
     entries.coalesce(1).write.mode("append").parquet(f"{table_dir}/_log")
+    _, deltas = _layout(_log(spark, table_dir))
+    if len(deltas) >= compact_every:
+        compact(spark, table_dir, batch_type)
     return len(keys)
+
+
+def compact(spark: SparkSession, table_dir: str, batch_type: str = "string") -> None:
+    """Fold the last base and its deltas into a new base version."""
+    log = _log(spark, table_dir)
+    if log is None:
+        return
+    version = log.agg(F.max("version")).first()[0] + 1
+    read_table(spark, table_dir).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
+    marker = spark.createDataFrame([(version, "base", None)], f"version int, kind string, batch {batch_type}")
+    marker.coalesce(1).write.mode("append").parquet(f"{table_dir}/_log")

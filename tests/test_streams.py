@@ -81,3 +81,19 @@ def test_upsert_batch_twice_changes_nothing(spark, tmp_path):
     before = U.read_table(spark, table).collect()
     assert U.merge_batches(spark, table, feed.where(F.col("day") == first_day), "day") == 0
     assert sorted(U.read_table(spark, table).collect()) == sorted(before)
+
+
+def test_upsert_daily_merges_with_compaction(spark, tmp_path):
+    root = sf_dir("odd")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int"))
+    feed = spark.read.parquet(f"{root}/movie_ratings.parquet").withColumn("day", day)
+    table = str(tmp_path / "table")
+    months = sorted(r[0] for r in feed.select(F.date_trunc("month", "day").cast("date")).distinct().collect())[:6]
+    for m in months:
+        U.merge_batches(spark, table, feed.where(F.date_trunc("month", "day").cast("date") == m), "day", compact_every=2)
+    U.merge_batches(spark, table, feed, "day", compact_every=2)
+    kinds = {r.kind for r in spark.read.parquet(f"{table}/_log").collect()}
+    assert kinds == {"delta", "base"}
+    got = U.read_table(spark, table).select("user_id", "movie_id", "rating", "ts")
+    assert_same(got, root, ST.LATEST_RATINGS_SQL, key_cols=["user_id", "movie_id"])
+    assert U.merge_batches(spark, table, feed, "day") == 0
