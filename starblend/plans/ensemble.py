@@ -198,6 +198,40 @@ def evaluate_custom_combiner(spark: SparkSession, root: str) -> DataFrame:
     return evaluate_combiner(rows, midrange, "midrange")
 
 
+def blend_error_by_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Stored blender error per movie popularity band.
+
+    A movie's band is floor(log10(its rows in the feed)): band 0 holds movies
+    with 1-9 rows, band 1 those with 10-99, and so on. Per band: movies, feed
+    rows, stacking rows scored and the blender's RMSE on them. Exposes how the
+    ensemble does on rarely rated movies against popular ones.
+    """
+    ratings = T.ratings(spark, root)
+    bank = load_bank(spark, root)
+    w = stored_weights(spark, root, bank.members)
+    band = F.floor(F.log10(F.col("n_rows"))).cast("int")
+    popularity = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        "movie_id", "n_rows", band.alias("band")
+    )
+    per_band = popularity.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n_movies"), F.sum("n_rows").alias("n_rows")
+    )
+    err = F.pow(F.col("rating") - V.weighted_sum("predictions", w), 2)
+    scored = (
+        B.labeled_examples(ratings, bank)
+        .join(popularity.select("movie_id", "band"), "movie_id")
+        .groupBy("band")
+        .agg(F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg(err)).alias("rmse"))
+    )
+    return per_band.join(scored, "band", "left").select(
+        "band",
+        "n_movies",
+        "n_rows",
+        F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
+        "rmse",
+    )
+
+
 def cold_start_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Rated pairs some member cannot predict, with the reason."""
     return B.cold_start(_pairs(spark, root), load_bank(spark, root))
@@ -669,3 +703,17 @@ SELECT count(*) AS n_rows,
   CAST(CASE WHEN count(*) > 0 THEN greatest(5, 10000000 // count(*) + 1) END AS INT) AS iterations
 FROM labeled"""
 )
+
+BLEND_ERROR_BY_POPULARITY_SQL = (
+    "WITH " + _MEMBER_PREDICTIONS_CTE + _BLEND_CTE
+    + """, pop AS (SELECT movie_id, count(*) AS n_rows,
+               CAST(floor(log10(count(*))) AS INT) AS band
+             FROM movie_ratings GROUP BY movie_id),
+bands AS (SELECT band, count(*) AS n_movies, sum(n_rows) AS n_rows FROM pop GROUP BY band),
+scored AS (
+  SELECT p.band, count(*) AS n_scored, sqrt(avg((r.rating - b.value) ^ 2)) AS rmse
+  FROM movie_ratings r JOIN blend b USING (user_id, movie_id) JOIN pop p USING (movie_id)
+  WHERE r.rating IS NOT NULL GROUP BY p.band)
+SELECT bands.band, n_movies, CAST(n_rows AS BIGINT) AS n_rows, coalesce(n_scored, 0) AS n_scored, rmse
+FROM bands LEFT JOIN scored USING (band)"""
+)

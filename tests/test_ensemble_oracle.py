@@ -29,6 +29,7 @@ CASES = [
     ("score_stored_ensemble", E.SCORE_STORED_ENSEMBLE_SQL, ["predictor"]),
     ("member_prediction_profile", E.MEMBER_PREDICTION_PROFILE_SQL, ["model_id"]),
     ("blender_iterations", E.BLENDER_ITERATIONS_SQL, None),
+    ("blend_error_by_popularity", E.BLEND_ERROR_BY_POPULARITY_SQL, ["band"]),
 ]
 
 
