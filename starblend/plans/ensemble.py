@@ -381,6 +381,17 @@ def train_blender_ridge(spark: SparkSession, root: str) -> DataFrame:
     return storage.load_blender(spark, out)
 
 
+RIDGE_PENALTIES = (1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1, 1.0, 10.0)
+
+
+def blend_ridge_cv(spark: SparkSession, root: str) -> DataFrame:
+    """The ridge blender's penalty chosen by 5-fold cross-validation over the
+    stacking rows: per penalty, the pooled held-out RMSE, whether it is the
+    chosen one, and the weights it gives when fitted on all rows."""
+    bank, rows = _blender_rows(spark, root)
+    return BL.ridge_cross_validation(spark, rows, bank.size, RIDGE_PENALTIES, n_folds=5, seed=42)
+
+
 def train_blender_sgd_literal(spark: SparkSession, root: str) -> DataFrame:
     """The literal full-batch gradient descent blender (100 steps of
     size 1/sqrt(t)), exposing its diverged weights."""

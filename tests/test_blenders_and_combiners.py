@@ -118,3 +118,55 @@ def test_caller_supplied_pandas_combiner(spark, stacking):
     want = math.sqrt(np.mean((y - x.mean(axis=1)) ** 2))
     assert got.n_rows == len(y) and got.n_scored == len(y)
     assert math.isclose(got.rmse, want, rel_tol=1e-9)
+
+
+def _brute_ridge_cv(x, y, folds, reg):
+    sse = 0.0
+    scored = 0
+    for k in np.unique(folds):
+        train, test = folds != k, folds == k
+        n = train.sum()
+        if n == 0:
+            continue
+        xt, yt = x[train], y[train]
+        w = np.linalg.solve(xt.T @ xt / n + reg * np.eye(x.shape[1]), xt.T @ yt / n)
+        sse += float(((y[test] - x[test] @ w) ** 2).sum())
+        scored += int(test.sum())
+    return math.sqrt(sse / scored)
+
+
+def test_ridge_cv_matches_refitting_per_fold(spark):
+    from starblend.operators.splits import split_number
+
+    root = sf_dir("sf0.01")
+    fold = split_number([1.0] * 5, 42, ["user_id", "movie_id", "rating", "ts"])
+    rows = E.labeled_examples(spark, root).select("rating", "predictions", fold.alias("fold")).collect()
+    x = np.array([r.predictions for r in rows])
+    y = np.array([r.rating for r in rows])
+    folds = np.array([r.fold for r in rows])
+    got = {r.reg_param: r for r in E.blend_ridge_cv(spark, root).collect()}
+    assert sorted(got) == sorted(E.RIDGE_PENALTIES)
+    want = {reg: _brute_ridge_cv(x, y, folds, reg) for reg in E.RIDGE_PENALTIES}
+    for reg, r in got.items():
+        assert r.n_rows == len(y) and r.n_folds == 5
+        assert math.isclose(r.cv_rmse, want[reg], rel_tol=1e-7)
+        w = np.linalg.solve(x.T @ x / len(y) + reg * np.eye(x.shape[1]), x.T @ y / len(y))
+        assert np.allclose(r.weights, w, rtol=1e-7, atol=1e-10)
+    chosen = [r.reg_param for r in got.values() if r.chosen]
+    assert chosen == [min(want, key=lambda reg: (want[reg], -reg))]
+
+
+def test_ridge_cv_with_few_rows(spark):
+    from starblend.operators import blending as BL
+
+    # made-up stacking rows: two members, repeated rows and fewer rows than folds
+    rows = spark.createDataFrame(
+        [(1, 1, 4.0, 10, [3.5, 1.0]), (1, 1, 4.0, 10, [3.5, 1.0]), (2, 3, 2.0, 20, [2.5, 0.5])],
+        "user_id long, movie_id long, rating double, ts long, predictions array<double>",
+    )
+    got = BL.ridge_cross_validation(spark, rows, 2, [0.1, 1.0], n_folds=5, seed=7).collect()
+    assert [r.n_rows for r in got] == [3, 3]
+    assert sum(r.chosen for r in got) == (1 if any(r.cv_rmse is not None for r in got) else 0)
+    none = spark.createDataFrame([], rows.schema)
+    empty = BL.ridge_cross_validation(spark, none, 2, [1.0]).collect()
+    assert empty[0].n_rows == 0 and empty[0].cv_rmse is None and empty[0].chosen is None
