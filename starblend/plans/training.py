@@ -70,6 +70,14 @@ def _tune(spark: SparkSession, root: str, out: str, parallelism: int = 4):
     return split, settings, run
 
 
+def fold_member_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """For the tuning split (five equal parts, seed 42): per held-out fold and
+    for the test split, the rows the model fitted without them cannot score
+    because their user or movie appears only in the held-out rows."""
+    split = SP.assign_splits(FD.usable(T.ratings(spark, root)), SP.FIVE_WAYS, SEED)
+    return SP.fold_coverage(split)
+
+
 def cross_validate_als(spark: SparkSession, root: str) -> DataFrame:
     """Fold scores of every setting of the stored grid (test set held out)."""
     _, _, run = _tune(spark, root, run_dir(spark, "tuning"))

@@ -111,3 +111,34 @@ def test_tuning_laws(spark, tmp_path):
         member = TU.member_id(0, f, 4)
         held = {r[0] for r in users.where(F.col("model_id") == member).select("user_id").collect()}
         assert held == train_users
+
+
+def _brute_coverage(rows):
+    """Per held-out set, by training each model's id sets in plain Python."""
+    out = {}
+    for held in [None, 0, 1, 2, 3]:
+        train = [r for r in rows if r.fold is not None and r.fold != held]
+        users = {r.user_id for r in train if r.user_id is not None}
+        movies = {r.movie_id for r in train if r.movie_id is not None}
+        test = [r for r in rows if r.fold == held]
+        if not test:
+            continue
+        uu = [r.user_id not in users for r in test]
+        um = [r.movie_id not in movies for r in test]
+        out[held] = (len(test), sum(uu), sum(um), sum(a or b for a, b in zip(uu, um)))
+    return out
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_fold_coverage_matches_id_sets(spark, name):
+    from starblend.operators import splits as SP
+
+    root = sf_dir(name)
+    ratings = spark.read.parquet(f"{root}/movie_ratings.parquet")
+    split = SP.assign_splits(ratings, SP.FIVE_WAYS, TR.SEED)
+    want = _brute_coverage(split.select("user_id", "movie_id", "fold").collect())
+    got = {
+        r.held_out_fold: (r.n_rows, r.n_unknown_user, r.n_unknown_movie, r.n_unscorable)
+        for r in TR.fold_member_coverage(spark, root).collect()
+    }
+    assert got == want
