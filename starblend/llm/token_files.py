@@ -37,6 +37,11 @@ from starblend.llm.words_cache import TextEncoder
 # Stands for a missing document id.
 NO_ID = -(1 << 63)
 
+# Byte-level vocabularies spell each byte as one visible character: itself where it is
+# visible in Latin-1, and otherwise the next character from U+0100 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = dict(zip((b for b in range(256) if b not in _VISIBLE), range(256, 512)))
+
 _ENCODERS: dict[int, TextEncoder] = {}
 
 
@@ -68,13 +73,16 @@ def id_width(tokenizer_json: str) -> int:
 
 def _encoder(key: int, tokenizer_json: str, width: int) -> TextEncoder:
     if key not in _ENCODERS:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
+        # Texts come split already, so the parts go straight to the tokenizer's model.
+        tokenize = Tokenizer.from_str(tokenizer_json).model.tokenize
         kind = {2: "H", 4: "I"}[width]
+
+        def encode(part: str) -> bytes:
+            spelled = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+            return array(kind, [token.id for token in tokenize(spelled)]).tobytes()
+
         _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(
-            lambda part: array(kind, tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
-        )
+        _ENCODERS[key] = TextEncoder(encode)
     return _ENCODERS[key]
 
 
