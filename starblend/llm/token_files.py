@@ -75,10 +75,13 @@ def _encoder(key: int, tokenizer_json: str, width: int) -> TextEncoder:
     if key not in _ENCODERS:
         # Texts come split already, so the parts go straight to the tokenizer's model.
         tokenize = Tokenizer.from_str(tokenizer_json).model.tokenize
-        kind = {2: "H", 4: "I"}[width]
+        kind, space = {2: "H", 4: "I"}[width], chr(BYTE_LETTERS[32])
 
         def encode(part: str) -> bytes:
-            spelled = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+            if part.isascii() and part.isprintable():
+                spelled = part.replace(" ", space)  # the only one of these that isn't visible
+            else:
+                spelled = part.encode().decode("latin-1").translate(BYTE_LETTERS)
             return array(kind, [token.id for token in tokenize(spelled)]).tobytes()
 
         _ENCODERS.clear()
