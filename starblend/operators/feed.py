@@ -59,23 +59,28 @@ def sample_by_timestamp(
     return feed.where(ts.isNotNull() & (F.pmod(floor_q, F.lit(modulus)) < keep_below))
 
 
-def latest_per_pair(feed: DataFrame) -> DataFrame:
+def latest_rows(feed: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id): the rating with the greatest ts, ties
     to the later ingested_at, then the larger rating. Rows with a NULL rating
     or ts are ignored.
 
-    ``max`` over a struct is an ordinary aggregate, so it is combined per task
-    before the shuffle: a pair rated millions of times costs one row per task.
+    A maximum over a struct, so each task combines its rows before any shuffle,
+    and combining results again changes nothing.
     """
     best = F.max(F.struct("ts", "ingested_at", "rating")).alias("best")
     return (
         feed.where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
         .groupBy("user_id", "movie_id")
         .agg(best)
-        .select("user_id", "movie_id", "best.rating", "best.ts")
+        .select("user_id", "movie_id", "best.rating", "best.ts", "best.ingested_at")
     )
 
 
+def latest_per_pair(feed: DataFrame) -> DataFrame:
+    """``latest_rows`` without the arrival time."""
+    return latest_rows(feed).drop("ingested_at")
+
+
 def as_of(feed: DataFrame, cutoff: Column) -> DataFrame:
     """The ratings table as it stood when ``cutoff`` (a timestamp) arrived."""
     return latest_per_pair(feed.where(F.col("ingested_at") < cutoff))

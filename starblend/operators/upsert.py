@@ -1,19 +1,16 @@
 """Merging batches of the rating feed into a stored table keyed by pair.
 
 The table is a folder of Parquet versions ``v=<n>`` and a log ``_log`` of
-``(version, kind, batch key)`` rows. A merge writes only the pending
-batches, reduced to one row per pair, as a *delta* version and logs their
-keys; keys already logged are skipped, so merging a batch twice changes
-nothing, and a merge interrupted before its log append is redone under the
-same version number. Every ``compact_every`` deltas, a *base* version folds
-the last base and the deltas into one row per pair. Reading takes the last
-base plus the deltas after it and keeps the latest row per pair, an
-aggregate combined per task before any shuffle.
-
-A daily merge therefore costs the size of its batch, not of the table. The
-latest-row rule (greatest ts, then later arrival, then larger rating) is a
-maximum, so merging pending daily batches in one pass or one by one in date
-order gives the same table.
+``(version, kind)`` rows. A merge reduces its batch to one row per pair, writes
+it as a *delta* version and logs it. Every ``compact_every`` deltas, a *base*
+version folds the last base and the deltas into one row per pair. Reading takes
+the last base plus the deltas after it and keeps the latest row per pair.
+
+A merge therefore costs the size of its batch, not of the table. The latest-row
+rule is a maximum, so it does not matter in which order batches come, whether
+rows of one day come in several batches, or whether a batch is merged again
+after a failure. A merge stopped before its log entry is redone under the same
+version number.
 """
 
 from __future__ import annotations
@@ -24,85 +21,42 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROW_COLUMNS = ["user_id", "movie_id", "rating", "ts", "ingested_at"]
+from starblend.operators.feed import latest_rows
+
+TABLE_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, ingested_at timestamp"
+LOG_SCHEMA = "version int, kind string"
 COMPACT_EVERY = 8
 
 
-def _log(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _versions(spark: SparkSession, table_dir: str) -> tuple[int, int | None, list[int]]:
+    """The next free version, the last base and the deltas after it."""
     try:
-        return spark.read.parquet(f"{table_dir}/_log")
-    except AnalysisException:
-        return None
-
-
-def _layout(log: DataFrame) -> tuple[int | None, list[int]]:
-    """The last base version and the delta versions after it (a few rows per
-    version, so the version list is read to the driver)."""
-    versions = sorted({(int(r["version"]), r["kind"]) for r in log.select("version", "kind").collect()})
-    bases = [v for v, k in versions if k == "base"]
-    base = bases[-1] if bases else None
-    deltas = [v for v, k in versions if k == "delta" and (base is None or v > base)]
-    return base, deltas
-
-
-def latest_rows(rows: DataFrame) -> DataFrame:
-    """Per pair, the row with the greatest (ts, ingested_at, rating)."""
-    best = F.max(F.struct("ts", "ingested_at", "rating")).alias("best")
-    return (
-        rows.where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(best)
-        .select("user_id", "movie_id", "best.rating", "best.ts", "best.ingested_at")
-    )
-
-
-def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The table's rows, one per pair, or None for a table never written."""
-    log = _log(spark, table_dir)
-    if log is None:
-        return None
-    base, deltas = _layout(log)
-    parts = ([base] if base is not None else []) + deltas
-    frames = [spark.read.parquet(f"{table_dir}/v={v}") for v in parts]
-    if len(frames) == 1 and base is not None:
-        return frames[0]
-    return latest_rows(reduce(DataFrame.unionByName, frames))
-
-
-def merge_batches(
-    spark: SparkSession,
-    table_dir: str,
-    rows: DataFrame,
-    batch_col: str,
-    compact_every: int = COMPACT_EVERY,
-) -> int:
-    """Merge the batches of ``rows`` (keyed by ``batch_col``) not merged yet
-    into the table; return how many were merged."""
-    log = _log(spark, table_dir)
-    pending = rows if log is None else rows.join(
-        log.select(F.col("batch").alias(batch_col)), batch_col, "left_anti"
-    )
-    keys = [r[0] for r in pending.select(batch_col).distinct().collect()]
-    if not keys:
-        return 0
-    batch_type = pending.schema[batch_col].dataType.simpleString()
-    schema = f"version int, kind string, batch {batch_type}"
-    version = 0 if log is None else log.agg(F.max("version")).first()[0] + 1
-    latest_rows(pending.select(*ROW_COLUMNS)).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-    entries = spark.createDataFrame([(version, "delta", k) for k in keys], schema)
-    entries.coalesce(1).write.mode("append").parquet(f"{table_dir}/_log")
-    _, deltas = _layout(_log(spark, table_dir))
-    if len(deltas) >= compact_every:
-        compact(spark, table_dir, batch_type)
-    return len(keys)
-
-
-def compact(spark: SparkSession, table_dir: str, batch_type: str = "string") -> None:
-    """Fold the last base and its deltas into a new base version."""
-    log = _log(spark, table_dir)
-    if log is None:
-        return
-    version = log.agg(F.max("version")).first()[0] + 1
-    read_table(spark, table_dir).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-    marker = spark.createDataFrame([(version, "base", None)], f"version int, kind string, batch {batch_type}")
-    marker.coalesce(1).write.mode("append").parquet(f"{table_dir}/_log")
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{table_dir}/_log")
+    except AnalysisException:  # never written
+        return 0, None, []
+    last, base = log.agg(F.max("version"), F.max(F.when(F.col("kind") == "base", F.col("version")))).first()
+    first_delta = 0 if base is None else base + 1
+    return last + 1, base, list(range(first_delta, last + 1))
+
+
+def _write(spark: SparkSession, table_dir: str, rows: DataFrame, version: int, kind: str) -> None:
+    rows.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
+    spark.createDataFrame([(version, kind)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_dir}/_log")
+
+
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table's rows, one per pair; none for a table never written."""
+    _, base, deltas = _versions(spark, table_dir)
+    parts = ([] if base is None else [base]) + deltas
+    if not parts:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    frames = [spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir}/v={v}") for v in parts]
+    return frames[0] if len(frames) == 1 else latest_rows(reduce(DataFrame.unionByName, frames))
+
+
+def merge(spark: SparkSession, table_dir: str, rows: DataFrame, compact_every: int = COMPACT_EVERY) -> None:
+    """Merge feed rows into the table, whatever was merged before."""
+    version, _, deltas = _versions(spark, table_dir)
+    _write(spark, table_dir, latest_rows(rows), version, "delta")
+    if len(deltas) + 1 >= compact_every:
+        _write(spark, table_dir, read_table(spark, table_dir), version + 1, "base")

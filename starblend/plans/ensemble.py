@@ -59,34 +59,33 @@ def ensemble_coverage(spark: SparkSession, root: str) -> DataFrame:
     return B.ensemble_coverage(T.ratings(spark, root), load_bank(spark, root))
 
 
-def _combine(spark: SparkSession, root: str, name: str) -> DataFrame:
-    vecs = ensemble_vectors(spark, root)
-    return vecs.select("user_id", "movie_id", combine_all("predictions")[name].alias("value"))
+def _combine(spark: SparkSession, root: str, value: Column) -> DataFrame:
+    return ensemble_vectors(spark, root).select("user_id", "movie_id", value.alias("value"))
 
 
 def interquartile_mean(spark: SparkSession, root: str) -> DataFrame:
     """Trimmed mean of each complete vector."""
-    return _combine(spark, root, "interquartile_mean")
+    return _combine(spark, root, V.interquartile_mean("predictions"))
 
 
 def median_literal(spark: SparkSession, root: str) -> DataFrame:
     """The literal median (one place above the middle) of each vector."""
-    return _combine(spark, root, "median_literal")
+    return _combine(spark, root, V.median_literal("predictions"))
 
 
 def median_textbook(spark: SparkSession, root: str) -> DataFrame:
     """Ordinary median of each complete vector."""
-    return _combine(spark, root, "median_textbook")
+    return _combine(spark, root, V.median_textbook("predictions"))
 
 
 def vote_literal(spark: SparkSession, root: str) -> DataFrame:
     """The literal bucket vote, electing the rarest bucket."""
-    return _combine(spark, root, "vote_literal")
+    return _combine(spark, root, combine_all("predictions")["vote_literal"])
 
 
 def vote_textbook(spark: SparkSession, root: str) -> DataFrame:
     """Majority vote over nearest half-star buckets."""
-    return _combine(spark, root, "vote_textbook")
+    return _combine(spark, root, combine_all("predictions")["vote_textbook"])
 
 
 def round_to_half(spark: SparkSession, root: str) -> DataFrame:

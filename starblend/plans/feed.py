@@ -7,7 +7,7 @@ test suite runs them on DuckDB as an oracle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starblend.config import run_dir
@@ -105,19 +105,18 @@ def training_sets(spark: SparkSession, root: str, weights=SP.FIVE_WAYS, seed: in
 
 
 def param_grid(spark: SparkSession, root: str, ranks=None, reg_params=None, max_iters=None) -> DataFrame:
-    """Numbered tuning grid; lists default to the values of the stored grid.
-
-    The stored grid is a handful of settings, so its values are read to the
-    driver to expand the product.
-    """
-    if ranks is None or reg_params is None or max_iters is None:
-        g = T.als_grid(spark, root).agg(
-            F.collect_set("rank"), F.collect_set("reg_param"), F.collect_set("max_iter")
-        ).first()
-        ranks = g[0] if ranks is None else ranks
-        reg_params = g[1] if reg_params is None else reg_params
-        max_iters = g[2] if max_iters is None else max_iters
-    return SP.param_grid(spark, ranks, reg_params, max_iters)
+    """Numbered tuning grid; lists default to the values of the stored grid."""
+
+    def values(column: str, given) -> Column:
+        return F.collect_set(column) if given is None else F.array(*map(F.lit, given))
+
+    return SP.param_grid(
+        T.als_grid(spark, root).agg(
+            values("rank", ranks).alias("ranks"),
+            values("reg_param", reg_params).alias("reg_params"),
+            values("max_iter", max_iters).alias("max_iters"),
+        )
+    )
 
 
 # -- SQL statements of the same results --------------------------------------

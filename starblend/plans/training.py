@@ -133,9 +133,10 @@ def refit_best_als(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _empty_report(spark: SparkSession) -> DataFrame:
+def _untrained_report(spark: SparkSession, n_rows: int) -> DataFrame:
+    """No predictor scores any of the test rows."""
     return spark.createDataFrame(
-        [(p, 0, 0, None) for p in PREDICTORS],
+        [(p, n_rows, 0, None) for p in PREDICTORS],
         "predictor string, n_rows bigint, n_scored bigint, rmse double",
     )
 
@@ -152,11 +153,12 @@ def compare(
     """The whole job: split, tune, refit the best setting, fit a ridge blender
     on training rows with complete vectors, then score the best model, the
     blender and the five combiners on the test set. Writes the report, the
-    best model, the ensemble bank and the blender under ``out``."""
+    best model, the ensemble bank and the blender under ``out``. Without training
+    rows there is only the report, which counts the test rows."""
     split = write_splits(spark, ratings, weights, seed, f"{out}/splits")
     n_folds = len(weights) - 1
     if split.where(F.col("fold").isNotNull()).limit(1).count() == 0:
-        report = _empty_report(spark)
+        report = _untrained_report(spark, split.where(F.col("split") == 0).count())
         report.write.mode("error").parquet(f"{out}/report")
         return spark.read.parquet(f"{out}/report")
     run = TU.cross_validate(spark, split, settings, n_folds, f"{out}/bank", seed, parallelism)

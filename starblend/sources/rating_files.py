@@ -44,9 +44,10 @@ def _decimal_digits() -> tuple[str, str]:
 
 _DIGITS_FROM, _DIGITS_TO = _decimal_digits()
 
-INTEGER_PATTERN = r"^[+-]?\p{Nd}+$"
+# \z is the very end of the text; $ would also match before a final line terminator
+INTEGER_PATTERN = r"^[+-]?\p{Nd}+\z"
 # Java's number parsing trims every character up to U+0020 around the value
-DECIMAL_PATTERN = r"^[\x00-\x20]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\x00-\x20]*$"
+DECIMAL_PATTERN = r"^[\x00-\x20]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\x00-\x20]*\z"
 
 
 def _integer(field: Column, type_name: str) -> Column:
@@ -92,7 +93,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         "line",
-        text.rlike(r"^\s*$").alias("_blank"),
+        text.rlike(r"^\s*\z").alias("_blank"),
         split_fields(text, path).alias("_f"),
     )
     f = F.col("_f")
@@ -133,7 +134,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def _strip_space(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     text = strip_cr(F.col("line"))
     return (
         lines.select("file_path", "line_no", text.alias("line"))
-        .where(~F.col("line").rlike(r"^\s*$"))
+        .where(~F.col("line").rlike(r"^\s*\z"))
         .groupBy("file_path", "line")
         .agg(F.count(F.lit(1)).alias("n_copies"), F.min("line_no").alias("first_line_no"))
         .where(F.col("n_copies") >= 2)
@@ -213,7 +214,7 @@ def read_lines(spark, path: str) -> DataFrame:
     offsets = blocks.select(
         "file_path", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    return raw.join(F.broadcast(offsets), ["file_path", "block"]).select(
+    return raw.join(offsets, ["file_path", "block"]).select(
         "file_path",
         (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
         "line",

@@ -116,7 +116,9 @@ def test_training_sets(spark):
 
 
 def test_param_grid_order(spark):
-    g = SP.param_grid(spark, [12, 8], [10.0, 1.0], [20, 10]).collect()
+    g = SP.param_grid(
+        spark.createDataFrame([([12, 8, 8], [10.0, 1.0], [20, 10])], ["ranks", "reg_params", "max_iters"])
+    ).collect()
     assert [(r.rank, r.reg_param, r.max_iter) for r in g] == [
         (8, 1.0, 10), (8, 1.0, 20), (8, 10.0, 10), (8, 10.0, 20),
         (12, 1.0, 10), (12, 1.0, 20), (12, 10.0, 10), (12, 10.0, 20),

@@ -46,6 +46,10 @@ LINES = [
     ("b.dat", 2, "5::::2::100"),
     ("b.dat", 3, "5::6::2.5::100::"),
     ("b.dat", 4, "5,6,2.5,100"),
+    ("b.dat", 5, "5::6::2.5::100\r\r"),
+    ("b.dat", 6, "5\r::6::2.5::100"),
+    ("b.dat", 7, "5::6::2.5\u2028::100"),
+    ("b.dat", 8, "5::6::2.5::100\u2028"),
 ]
 
 EXPECTED = {
@@ -69,6 +73,10 @@ EXPECTED = {
     ("b.dat", 2): (None, None, None, None, "movie_id"),
     ("b.dat", 3): (5, 6, 2.5, 100, None),
     ("b.dat", 4): (None, None, None, None, "field_count"),
+    ("b.dat", 5): (None, None, None, None, "ts"),
+    ("b.dat", 6): (None, None, None, None, "user_id"),
+    ("b.dat", 7): (None, None, None, None, "rating"),
+    ("b.dat", 8): (None, None, None, None, "ts"),
 }
 
 

@@ -1,5 +1,7 @@
 """Streaming jobs: final tables against SQL, and restarts without loss or doubling."""
 
+import datetime
+import os
 import time
 
 import pytest
@@ -73,27 +75,62 @@ def test_restart_latest_ratings(spark, tmp_path):
 
 
 def test_upsert_batch_twice_changes_nothing(spark, tmp_path):
-    root = sf_dir("odd")
-    feed = spark.read.parquet(f"{root}/movie_ratings.parquet").withColumn("day", F.to_date("ingested_at"))
+    feed = spark.read.parquet(f"{sf_dir('odd')}/movie_ratings.parquet").withColumn("day", F.to_date("ingested_at"))
     table = str(tmp_path / "table")
-    first_day = feed.agg(F.min("day")).first()[0]
-    assert U.merge_batches(spark, table, feed.where(F.col("day") == first_day), "day") == 1
+    first_day = feed.where(F.col("day") == feed.agg(F.min("day")).first()[0])
+    U.merge(spark, table, first_day)
     before = U.read_table(spark, table).collect()
-    assert U.merge_batches(spark, table, feed.where(F.col("day") == first_day), "day") == 0
+    assert before
+    U.merge(spark, table, first_day)
     assert sorted(U.read_table(spark, table).collect()) == sorted(before)
 
 
-def test_upsert_daily_merges_with_compaction(spark, tmp_path):
+def test_upsert_merges_with_compaction(spark, tmp_path):
     root = sf_dir("odd")
-    day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int"))
-    feed = spark.read.parquet(f"{root}/movie_ratings.parquet").withColumn("day", day)
+    feed = spark.read.parquet(f"{root}/movie_ratings.parquet").withColumn("month", F.date_trunc("month", "ingested_at"))
     table = str(tmp_path / "table")
-    months = sorted(r[0] for r in feed.select(F.date_trunc("month", "day").cast("date")).distinct().collect())[:6]
+    months = sorted(r[0] for r in feed.select("month").distinct().collect())[:6]
     for m in months:
-        U.merge_batches(spark, table, feed.where(F.date_trunc("month", "day").cast("date") == m), "day", compact_every=2)
-    U.merge_batches(spark, table, feed, "day", compact_every=2)
+        U.merge(spark, table, feed.where(F.col("month") == m), compact_every=2)
+    U.merge(spark, table, feed, compact_every=2)
     kinds = {r.kind for r in spark.read.parquet(f"{table}/_log").collect()}
     assert kinds == {"delta", "base"}
     got = U.read_table(spark, table).select("user_id", "movie_id", "rating", "ts")
     assert_same(got, root, ST.LATEST_RATINGS_SQL, key_cols=["user_id", "movie_id"])
-    assert U.merge_batches(spark, table, feed, "day") == 0
+
+
+def _day(text):
+    return datetime.datetime.fromisoformat(text + "+00:00")
+
+
+FEED = "user_id bigint, movie_id bigint, rating double, ts bigint, ingested_at timestamp"
+
+
+def test_upsert_keeps_rows_that_land_later_on_a_merged_day(spark, tmp_path):
+    table = str(tmp_path / "table")
+    U.merge(spark, table, spark.createDataFrame([(1, 1, 3.0, 10, _day("2014-01-05T08:00"))], FEED))
+    U.merge(spark, table, spark.createDataFrame([(2, 1, 4.0, 20, _day("2014-01-05T20:00"))], FEED))
+    assert {r.user_id for r in U.read_table(spark, table).collect()} == {1, 2}
+
+
+def test_distinct_keeps_late_files_and_drops_their_replays(spark, tmp_path):
+    folder, out, ck = str(tmp_path / "feed" / "movie_ratings.parquet"), str(tmp_path / "rows"), str(tmp_path / "ck")
+    new, old = (1, 1, 3.0, 10, _day("2014-01-05T08:00")), (2, 1, None, None, _day("2014-01-02T08:00"))
+    for landed in ([new, new], [old], [old, new]):
+        spark.createDataFrame(landed, FEED).coalesce(1).write.mode("append").parquet(folder)
+        S.distinct_stream(S.read_feed_stream(spark, str(tmp_path / "feed")), out, ck).awaitTermination()
+    assert sorted(r.user_id for r in S.read_distinct(spark, out).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("rating,ts", [(3.0, 10), (None, 10), (3.0, None)])
+def test_streams_of_only_clean_or_only_ignored_rows(spark, tmp_path, rating, ts):
+    root = tmp_path / "root"
+    root.mkdir()
+    for name in ("user_factors", "movie_factors", "member_models", "blend_weights"):
+        os.symlink(f"{sf_dir('sf0.001')}/{name}.parquet", root / f"{name}.parquet")
+    row = (1, 1, rating, ts, _day("2014-01-05T08:00"))
+    folder = tmp_path / "written"
+    spark.createDataFrame([row], FEED).coalesce(1).write.parquet(str(folder))
+    os.symlink(next(folder.glob("part-*.parquet")), root / "movie_ratings.parquet")
+    for name, sql, keys in CASES:
+        assert_same(getattr(ST, name)(spark, str(root)), str(root), sql, key_cols=keys)

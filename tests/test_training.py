@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from conftest import duck, sf_dir
 from starblend.operators import als as A
 from starblend.operators import blending as BL
+from starblend.operators import splits as SP
 from starblend.plans import training as TR
 
 
@@ -83,6 +84,19 @@ def test_compare_models_dev_runs_on_empty_sample(spark):
     assert len({r.n_rows for r in rows}) == 1
 
 
+@pytest.mark.parametrize("splits", [[], [0, 0, 0], [1], [2, 2], [0, 1], [0, 2, 2], [0, 1, 2]], ids=str)
+def test_compare_with_few_rows_in_any_split(spark, tmp_path, splits):
+    users = spark.range(1, 200).selectExpr("id user_id", "1L movie_id", "3.0D rating", "5L ts")
+    found = SP.assign_splits(users, TR.DEV_WEIGHTS, 42).orderBy("user_id").collect()
+    rows = []
+    for wanted in splits:
+        rows.append(next(r for r in found if r["split"] == wanted and r not in rows))
+    feed = spark.createDataFrame([r[:4] for r in rows], "user_id bigint, movie_id bigint, rating double, ts bigint")
+    report = TR.compare(spark, feed, [TR.DEV_SETTING], TR.DEV_WEIGHTS, str(tmp_path / "run")).collect()
+    assert [r.n_rows for r in report] == [splits.count(0)] * 7
+    assert all(r.n_scored <= r.n_rows for r in report)
+
+
 def test_tuning_laws(spark, tmp_path):
     from starblend.operators import splits as SP
     from starblend.operators import tuning as TU
