@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -30,6 +29,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Borders(dict):
+    """Whether two tokens fit, by ``left << 32 | right``. At most ``limit`` answers
+    are held, and then it starts anew."""
+
+    def __init__(self, fits: Callable[[int, int], bool], limit: int) -> None:
+        super().__init__()
+        self.fits, self.limit = fits, limit
+
+    def __missing__(self, key: int) -> bool:
+        if len(self) >= self.limit:
+            self.clear()
+        self[key] = result = self.fits(key >> 32, key & 0xFFFFFFFF)
+        return result
+
+
 class BytePairs:
     """Encoder for a vocabulary in which a token's rank is its id, every single
     byte is a token, and any other token joins two tokens of lower rank."""
@@ -40,7 +54,7 @@ class BytePairs:
         self.longest = max(map(len, ranks))
         self.joined: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.borders = Borders(self._fits, 1 << 20)
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
             if len(token) > 1:
                 # Later tokens are not in ``joined`` yet, so this is the state just before the merge.
@@ -77,11 +91,11 @@ class BytePairs:
     def extend(self, data: bytes, last: list[int], stop: int) -> None:
         """Add to ``last``, which has the last tokens of the shorter prefixes of
         ``data``, those of the prefixes up to length ``stop``."""
-        find, fits, longest = self.ranks.get, self.fits, self.longest
+        find, fits, longest = self.ranks.get, self.borders, self.longest
         for end in range(len(last), stop + 1):
             for start in range(end - 1, max(0, end - longest) - 1, -1):
                 token = find(data[start:end])
-                if token is not None and (not start or fits(last[start], token)):
+                if token is not None and (not start or fits[last[start] << 32 | token]):
                     last.append(token)
                     break
             else:

@@ -18,6 +18,9 @@ import regex
 # How the byte-level tokenizers split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# How many results each cache holds; about 200 MB in all for a process.
+HELD = 500_000
+
 _SPACE_BEFORE_SPACE = re.compile(r" \s")
 _BORDER = re.compile(r" (?=\S)")
 
@@ -49,9 +52,16 @@ class TextEncoder:
 
     def __init__(self, encode: Callable[[str], bytes], pattern: str = SPLIT_PATTERN) -> None:
         split = regex.compile(pattern).findall
-        part = Cache(encode, 250_000).__getitem__
+        part = Cache(encode, HELD).__getitem__
         self.stretch = lambda text: b"".join(map(part, split(text)))
-        self.after_space = Cache(lambda text: self.stretch(" " + text), 250_000).__getitem__
+        # The usual pattern keeps a space and the letters after it in one part.
+        one_part = pattern == SPLIT_PATTERN
+
+        def spaced(text: str) -> bytes:
+            whole = one_part and text.isascii() and text.isalpha()
+            return part(" " + text) if whole else self.stretch(" " + text)
+
+        self.after_space = Cache(spaced, HELD).__getitem__
 
     def __call__(self, text: str) -> bytes:
         first, *rest = stretches(text)
