@@ -391,6 +391,13 @@ def blend_ridge_cv(spark: SparkSession, root: str) -> DataFrame:
     return BL.ridge_cross_validation(spark, rows, bank.size, RIDGE_PENALTIES, n_folds=5, seed=42)
 
 
+def member_contribution(spark: SparkSession, root: str) -> DataFrame:
+    """The ridge blender's error with all stored members and without each in turn, to
+    show which members earn their place."""
+    bank, rows = _blender_rows(spark, root)
+    return BL.member_contribution(spark, rows, bank.members)
+
+
 def train_blender_sgd_literal(spark: SparkSession, root: str) -> DataFrame:
     """The literal full-batch gradient descent blender (100 steps of
     size 1/sqrt(t)), exposing its diverged weights."""

@@ -17,6 +17,7 @@ from starblend.functions import vectors as V
 from starblend.functions.batched import COMBINER_NAMES, combine_all
 from starblend.functions.vectors import is_complete
 from starblend.operators import als as A
+from starblend.operators import baselines as BA
 from starblend.operators import bank as B
 from starblend.operators import blending as BL
 from starblend.operators import feed as FD
@@ -30,6 +31,7 @@ SEED = 42
 TRAIN_ALS_SETTING = TU.Setting(0, rank=8, reg_param=0.1, max_iter=10)
 DEV_SETTING = TU.Setting(0, rank=8, reg_param=1.0, max_iter=1)
 DEV_WEIGHTS = (0.2, 0.4, 0.4)
+CUTOFF = "2014-01-01 00:00:00 UTC"
 PREDICTORS = ["best_als", "blend", *COMBINER_NAMES]
 
 
@@ -57,6 +59,18 @@ def als_movie_half_step(spark: SparkSession, root: str, model_id: int = 0, rank:
     return A.half_step(T.ratings(spark, root), fixed, "user_id", "movie_id", rank, reg)
 
 
+def by_arrival(ratings: DataFrame, cutoff: str = CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """Usable rows that arrived before ``cutoff`` (with its time zone), and the others."""
+    rows, old = FD.usable(ratings), F.col("ingested_at") < F.lit(cutoff).cast("timestamp")
+    return rows.where(old), rows.where(~old)
+
+
+def baseline_error(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Error of plain averages of old ratings on newly arrived ones, which a tuned model
+    must beat to be worth its cost."""
+    return score_predictors(*BA.average_predictors(*by_arrival(T.ratings(spark, root), cutoff)))
+
+
 def write_splits(spark: SparkSession, ratings: DataFrame, weights, seed: int, out: str) -> DataFrame:
     """Assign splits to usable rows once and store them for every fit."""
     SP.assign_splits(FD.usable(ratings), weights, seed).write.mode("error").parquet(out)
@@ -204,3 +218,20 @@ def compare_models_dev(spark: SparkSession, root: str) -> DataFrame:
     single setting (rank 8, regularisation 1, one iteration)."""
     sample = FD.sample_by_timestamp(T.ratings(spark, root))
     return compare(spark, sample, [DEV_SETTING], DEV_WEIGHTS, run_dir(spark, "compare_dev"))
+
+
+BASELINE_ERROR_SQL = """
+WITH r AS (SELECT *, epoch_us(ingested_at) < 1388534400000000 AS old FROM movie_ratings WHERE rating IS NOT NULL),
+m AS (SELECT avg(rating) AS m FROM r WHERE old),
+movie AS (SELECT movie_id, avg(rating) AS movie_mean, sum(rating - m) / (count(*) + 10) AS a
+          FROM r, m WHERE old GROUP BY movie_id),
+person AS (SELECT user_id, sum(rating - m - a) / (count(*) + 10) AS b
+           FROM r JOIN movie USING (movie_id), m WHERE old GROUP BY user_id),
+p AS (SELECT rating, m AS mean, movie_mean, m + coalesce(a, 0) + coalesce(b, 0) AS offsets
+      FROM r CROSS JOIN m LEFT JOIN movie USING (movie_id) LEFT JOIN person USING (user_id) WHERE NOT old)
+SELECT 'mean' AS predictor, count(*) AS n_rows, count(mean) AS n_scored, sqrt(avg((mean - rating) ^ 2)) AS rmse FROM p
+UNION ALL
+SELECT 'movie_mean', count(*), count(movie_mean), sqrt(avg((movie_mean - rating) ^ 2)) FROM p
+UNION ALL
+SELECT 'offsets', count(*), count(offsets), sqrt(avg((offsets - rating) ^ 2)) FROM p
+"""

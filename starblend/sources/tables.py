@@ -3,8 +3,8 @@
 A tables folder holds one Parquet file (or folder) per table, named
 ``<table>.parquet``: the rating feed ``movie_ratings``, raw landed lines
 ``rating_lines``, the factor bank ``user_factors`` / ``movie_factors``, the
-tuning grid ``als_grid``, the member list ``member_models`` and the stored
-blender ``blend_weights``.
+tuning grid ``als_grid``, the member list ``member_models``, the stored
+blender ``blend_weights`` and the catalogue ``movies``.
 """
 
 from __future__ import annotations
@@ -66,3 +66,7 @@ def member_models(spark: SparkSession, root: str) -> DataFrame:
 
 def blend_weights(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "blend_weights")
+
+
+def movies(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "movies")

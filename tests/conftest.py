@@ -17,6 +17,7 @@ TABLES = [
     "als_grid",
     "member_models",
     "blend_weights",
+    "movies",
 ]
 
 
