@@ -39,3 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark).rstrip('/')}/starblend/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stable_dir(spark: SparkSession, name: str) -> str:
+    """The shared folder of job ``name``, the same in every session whose
+    ``spark.checkpoint.dir`` is the same, so that a later session finds its results."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/starblend/{name}"

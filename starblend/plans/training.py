@@ -2,17 +2,21 @@
 cross-validated tuning, refitting the best setting, the fold-model ensemble
 and the whole model comparison. Each takes ``(spark, tables_dir)``.
 
-Intermediate tables (split rows, fold-model bank, best model, blender,
-report) are written under a fresh folder in the session's shared folder, so a
-long run restarts from stored tables rather than from lineage.
+Split rows, fold models, best model, blender and reports of a tuning run are
+written to a folder that its input determines. Jobs over the same ratings and grid
+share one run, and a stopped run goes on where it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import reduce
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starblend.config import run_dir
+from starblend.config import run_dir, stable_dir
 from starblend.functions import vectors as V
 from starblend.functions.batched import COMBINER_NAMES, combine_all
 from starblend.functions.vectors import is_complete
@@ -73,15 +77,82 @@ def baseline_error(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> Data
 
 def write_splits(spark: SparkSession, ratings: DataFrame, weights, seed: int, out: str) -> DataFrame:
     """Assign splits to usable rows once and store them for every fit."""
-    SP.assign_splits(FD.usable(ratings), weights, seed).write.mode("error").parquet(out)
-    return spark.read.parquet(out)
+    return storage.written_once(spark, out, "splits", lambda: SP.assign_splits(FD.usable(ratings), weights, seed))
+
+
+def run_folder(spark: SparkSession, ratings: DataFrame, settings: list[TU.Setting], weights, seed: int = SEED) -> str:
+    """The folder of the tuning run over just these usable rows, whatever their order,
+    and these arguments. Jobs that need the same run share it, in later sessions too."""
+    row = F.xxhash64(*SP.SPLIT_KEY).cast("decimal(20,0)")
+    rows = FD.usable(ratings).agg(F.count(F.lit(1)), F.sum(row)).first()
+    key = sha256(repr((tuple(rows), settings, tuple(weights), seed)).encode()).hexdigest()[:16]
+    return stable_dir(spark, f"tuning-{key}")
+
+
+@dataclass
+class Run:
+    """A tuning run and its folder. Splits, models, scores, blender and reports are each
+    stored when they are first asked for, and only read from then on."""
+
+    spark: SparkSession
+    folder: str
+    split: DataFrame
+    settings: list[TU.Setting]
+    seed: int
+    tuned: TU.TuningRun | None  # None if no row fell into a fold
+
+    @property
+    def train(self) -> DataFrame:
+        return self.split.where(F.col("fold").isNotNull())
+
+    @property
+    def test(self) -> DataFrame:
+        return self.split.where(F.col("split") == 0).select("user_id", "movie_id", "rating")
+
+    def best(self) -> tuple[TU.Setting, float | None]:
+        """The setting with the lowest mean fold error, and that error."""
+        best_id, mean_rmse = TU.best_of(self.tuned.scores)
+        return next(s for s in self.settings if s.param_id == best_id), mean_rmse
+
+    def best_vectors(self) -> tuple[DataFrame, DataFrame]:
+        """User and movie vectors of the best setting fitted on all folds."""
+
+        def fit() -> DataFrame:
+            s, _ = self.best()
+            return A.factors_by_side(A.fit_als(self.train, s.rank, s.reg_param, s.max_iter, self.seed))
+
+        vectors = storage.written_once(self.spark, self.folder, "best_model", fit)
+        users, movies = vectors.where("side = 'user'"), vectors.where("side = 'movie'")
+        return users.select(F.col("id").alias("user_id"), "features"), movies.select(F.col("id").alias("movie_id"), "features")
+
+    def blender(self, bank: B.PackedBank) -> list[float] | None:
+        """Ridge weights in member order, or None if no training row has a complete vector."""
+        rows = self.train.select("user_id", "movie_id", "rating")
+        stored = storage.written_once(
+            self.spark,
+            self.folder,
+            "blender",
+            lambda: BL.fit_ridge(self.spark, B.complete_rows(rows, bank), bank.members, reg=1e-3).coalesce(1),
+        )
+        weights = {r["model_id"]: r["weight"] for r in stored.collect()}
+        return None if None in weights.values() else [weights[m] for m in bank.members]
+
 
+def tune(
+    spark: SparkSession, ratings: DataFrame, settings: list[TU.Setting], weights, out: str, seed: int = SEED, parallelism: int = 4
+) -> Run:
+    """Split the rows and fit every setting on every fold, or take up the run in ``out``."""
+    split = write_splits(spark, ratings, weights, seed, out)
+    trained = not split.where(F.col("fold").isNotNull()).isEmpty()
+    tuned = TU.cross_validate(spark, split, settings, len(weights) - 1, out, seed, parallelism) if trained else None
+    return Run(spark, out, split, settings, seed, tuned)
 
-def _tune(spark: SparkSession, root: str, out: str, parallelism: int = 4):
-    split = write_splits(spark, T.ratings(spark, root), SP.FIVE_WAYS, SEED, f"{out}/splits")
+
+def grid_run(spark: SparkSession, root: str, ratings: DataFrame | None = None) -> Run:
+    """The run of the stored grid over all ratings, or over those given."""
+    rows = T.ratings(spark, root) if ratings is None else ratings
     settings = TU.settings_of(T.als_grid(spark, root))
-    run = TU.cross_validate(spark, split, settings, len(SP.FIVE_WAYS) - 1, f"{out}/bank", SEED, parallelism)
-    return split, settings, run
+    return tune(spark, rows, settings, SP.FIVE_WAYS, run_folder(spark, rows, settings, SP.FIVE_WAYS))
 
 
 def fold_member_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -94,14 +165,13 @@ def fold_member_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_validate_als(spark: SparkSession, root: str) -> DataFrame:
     """Fold scores of every setting of the stored grid (test set held out)."""
-    _, _, run = _tune(spark, root, run_dir(spark, "tuning"))
-    return run.scores
+    return grid_run(spark, root).tuned.scores
 
 
 def train_ensemble_bank(spark: SparkSession, root: str) -> DataFrame:
     """Keep every fold model as a member; return the member list with the
     number of vectors each holds, as read back from the stored bank."""
-    _, _, run = _tune(spark, root, run_dir(spark, "tuning"))
+    run = grid_run(spark, root).tuned
     users, movies, members = storage.load_bank(spark, run.bank_dir)
     nu = users.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_user_vectors"))
     nm = movies.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_movie_vectors"))
@@ -118,24 +188,12 @@ def train_ensemble_bank(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _refit(spark, split: DataFrame, setting: TU.Setting, out: str):
-    train = split.where(F.col("fold").isNotNull())
-    model = A.fit_als(train, setting.rank, setting.reg_param, setting.max_iter, SEED)
-    model.write().save(out)
-    return A.model_factors(model)
-
-
 def refit_best_als(spark: SparkSession, root: str) -> DataFrame:
     """Refit the setting with the lowest mean fold RMSE on all folds, save it
     and score it on the test set."""
-    out = run_dir(spark, "tuning")
-    split, settings, run = _tune(spark, root, out)
-    best_id, mean_rmse = TU.best_of(run.scores)
-    best = next(s for s in settings if s.param_id == best_id)
-    users, movies = _refit(spark, split, best, f"{out}/best_model")
-    test = split.where(F.col("split") == 0)
-    scored = TU.score_model(test, users, movies)
-    return scored.select(
+    run = grid_run(spark, root)
+    best, mean_rmse = run.best()
+    return TU.score_model(run.test, *run.best_vectors()).select(
         F.lit(best.param_id).cast("int").alias("param_id"),
         F.lit(best.rank).cast("int").alias("rank"),
         F.lit(best.reg_param).cast("double").alias("reg_param"),
@@ -155,6 +213,27 @@ def _untrained_report(spark: SparkSession, n_rows: int) -> DataFrame:
     )
 
 
+def score_run(run: Run) -> DataFrame:
+    """The run's best model, blender and five combiners scored on its test rows."""
+    if run.tuned is None:
+        return _untrained_report(run.spark, run.test.count())
+    best_row = TU.score_model(run.test, *run.best_vectors()).select(
+        F.lit("best_als").alias("predictor"),
+        "n_rows",
+        (F.col("n_rows") - F.col("n_unpredicted")).alias("n_scored"),
+        "rmse",
+    )
+    bank, _ = TU.load_packed(run.spark, run.tuned.bank_dir)
+    values = B.score_rows(run.test, bank, "left").select(
+        "rating", F.when(is_complete("predictions", bank.size), F.col("predictions")).alias("vector")
+    )
+    weights = run.blender(bank)
+    blend = F.lit(None).cast("double") if weights is None else V.weighted_sum("vector", weights)
+    values = values.select("rating", blend.alias("blend"), combine_all("vector").alias("_c"))
+    predictors = {"blend": F.col("blend")} | {n: F.col("_c")[n] for n in COMBINER_NAMES}
+    return best_row.unionByName(score_predictors(values, predictors))
+
+
 def compare(
     spark: SparkSession,
     ratings: DataFrame,
@@ -167,50 +246,73 @@ def compare(
     """The whole job: split, tune, refit the best setting, fit a ridge blender
     on training rows with complete vectors, then score the best model, the
     blender and the five combiners on the test set. Writes the report, the
-    best model, the ensemble bank and the blender under ``out``. Without training
+    best model, the ensemble bank and the blender under ``out``, and takes up there
+    what an earlier call with the same arguments left. Without training
     rows there is only the report, which counts the test rows."""
-    split = write_splits(spark, ratings, weights, seed, f"{out}/splits")
-    n_folds = len(weights) - 1
-    if split.where(F.col("fold").isNotNull()).limit(1).count() == 0:
-        report = _untrained_report(spark, split.where(F.col("split") == 0).count())
-        report.write.mode("error").parquet(f"{out}/report")
-        return spark.read.parquet(f"{out}/report")
-    run = TU.cross_validate(spark, split, settings, n_folds, f"{out}/bank", seed, parallelism)
-    best_id, _ = TU.best_of(run.scores)
-    best = next(s for s in settings if s.param_id == best_id)
-    users, movies = _refit(spark, split, best, f"{out}/best_model")
-    test = split.where(F.col("split") == 0).select("user_id", "movie_id", "rating")
-    best_row = TU.score_model(test, users, movies).select(
-        F.lit("best_als").alias("predictor"),
-        "n_rows",
-        (F.col("n_rows") - F.col("n_unpredicted")).alias("n_scored"),
-        "rmse",
-    )
-    bank, _ = TU.load_packed(spark, run.bank_dir)
-    train = split.where(F.col("fold").isNotNull()).select("user_id", "movie_id", "rating")
-    weights_df = BL.fit_ridge(spark, B.complete_rows(train, bank), bank.members, reg=1e-3)
-    storage.save_blender(weights_df, f"{out}/blender")
-    w = {int(r["model_id"]): r["weight"] for r in storage.load_blender(spark, f"{out}/blender").collect()}
-    scored = B.score_rows(test, bank, "left")
-    complete = is_complete("predictions", bank.size)
-    vec = F.when(complete, F.col("predictions"))
-    values = scored.select(
-        "rating",
-        F.when(complete, V.weighted_sum("predictions", [w[m] for m in bank.members])).alias("blend")
-        if all(w[m] is not None for m in bank.members)
-        else F.lit(None).cast("double").alias("blend"),
-        combine_all(vec).alias("_c"),
-    ).select("rating", "blend", *[F.col("_c")[n].alias(n) for n in COMBINER_NAMES])
-    ens = score_predictors(values, {n: F.col(n) for n in ["blend", *COMBINER_NAMES]})
-    report = best_row.unionByName(ens)
-    report.coalesce(1).write.mode("error").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    run = tune(spark, ratings, settings, weights, out, seed, parallelism)
+    return storage.written_once(spark, out, "report", lambda: score_run(run).coalesce(1))
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """The full comparison on all usable ratings with the stored grid."""
-    settings = TU.settings_of(T.als_grid(spark, root))
-    return compare(spark, T.ratings(spark, root), settings, SP.FIVE_WAYS, run_dir(spark, "compare"))
+    run = grid_run(spark, root)
+    return storage.written_once(spark, run.folder, "report", lambda: score_run(run).coalesce(1))
+
+
+def tuning_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run as (stage, metric, value) rows: input sizes, every fold's score, the
+    best setting, how many training and test rows all members predict, and each
+    predictor's test error. Needs a row in at least one fold."""
+    run = grid_run(spark, root)
+    predictors = compare_models(spark, root)
+
+    def metrics(frame: DataFrame, stage: Column | str, names: dict[str, str]) -> DataFrame:
+        stage = F.lit(stage) if isinstance(stage, str) else stage
+        cells = [
+            F.struct(stage.alias("stage"), F.lit(n).alias("metric"), F.col(c).cast("double").alias("value"))
+            for n, c in names.items()
+        ]
+        return frame.select(F.inline(F.array(*cells)))
+
+    def report() -> DataFrame:
+        sizes = run.split.agg(F.count(F.lit(1)).alias("n_rows"), F.count("fold").alias("n_train"))
+        sizes = sizes.withColumn("n_test", F.col("n_rows") - F.col("n_train"))
+        best, _ = run.best()
+        refit = TU.score_model(run.test, *run.best_vectors()).withColumn("param_id", F.lit(best.param_id))
+        bank, _ = TU.load_packed(spark, run.tuned.bank_dir)
+        scores = {n: n for n in ("n_rows", "n_unpredicted", "rmse")}
+        complete = {n: n for n in ("n_rows", "n_complete")}
+        parts = [
+            metrics(sizes, "input", {n: n for n in ("n_rows", "n_train", "n_test")}),
+            metrics(run.tuned.scores, F.concat_ws("_", F.lit("fold"), "param_id", "fold"), scores),
+            metrics(refit, "best", {n: n for n in ("param_id", "n_unpredicted", "rmse")}),
+            metrics(B.ensemble_coverage(run.train, bank), "ensemble_train", complete),
+            metrics(B.ensemble_coverage(run.test, bank), "ensemble_test", complete),
+            metrics(predictors, F.col("predictor"), {n: n for n in ("n_scored", "rmse")}),
+        ]
+        return reduce(DataFrame.unionByName, parts).coalesce(1)
+
+    return storage.written_once(spark, run.folder, "run_report", report)
+
+
+def score_new_ratings(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Ratings that arrived since ``cutoff``, scored by the best model and the blender of
+    the run over the older ones. Only the first call fits anything. A prediction is null
+    where the model, or any member of the blend, lacks the user or the movie."""
+    old, new = by_arrival(T.ratings(spark, root), cutoff)
+    run = grid_run(spark, root, old)
+    rows = new.select("user_id", "movie_id", "rating", "ts")
+    missing = F.lit(None).cast("double")
+    if run.tuned is None:
+        return rows.select("*", missing.alias("best_als"), missing.alias("blend"))
+    users, movies = (side.withColumn("model_id", F.lit(0)) for side in run.best_vectors())
+    best = B.score_rows(rows, B.pack_bank(users, movies, [0]), "left")
+    best = best.select(*rows.columns, F.get("predictions", F.lit(0)).alias("best_als"))
+    bank, _ = TU.load_packed(spark, run.tuned.bank_dir)
+    weights = run.blender(bank)
+    vector = F.when(is_complete("predictions", bank.size), F.col("predictions"))
+    blend = missing if weights is None else V.weighted_sum(vector, weights)
+    return B.score_rows(best, bank, "left").select(*best.columns, blend.alias("blend"))
 
 
 def compare_models_dev(spark: SparkSession, root: str) -> DataFrame:

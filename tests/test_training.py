@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from conftest import duck, sf_dir
 from starblend.operators import als as A
+from starblend.operators import bank as B
 from starblend.operators import blending as BL
 from starblend.operators import splits as SP
+from starblend.operators import tuning as TU
 from starblend.plans import training as TR
 
 
@@ -156,3 +158,76 @@ def test_fold_coverage_matches_id_sets(spark, name):
         for r in TR.fold_member_coverage(spark, root).collect()
     }
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def small_tables(spark, tmp_path_factory):
+    """A tables folder with some of the ratings and a grid of two settings."""
+    root = str(tmp_path_factory.mktemp("tables"))
+    ratings = spark.read.parquet(f"{sf_dir('sf0.01')}/movie_ratings.parquet")
+    ratings.where("user_id % 7 = 0").write.parquet(f"{root}/movie_ratings.parquet")
+    grid = spark.createDataFrame([(0, 2, 1.0, 2), (1, 3, 10.0, 2)], "param_id int, rank int, reg_param double, max_iter int")
+    grid.write.parquet(f"{root}/als_grid.parquet")
+    return root
+
+
+def test_one_run_serves_all_tuning_jobs(spark, small_tables, monkeypatch):
+    scores = TR.cross_validate_als(spark, small_tables).collect()
+    assert len(scores) == 8 and all(r.rmse > 0 for r in scores)
+    assert TR.train_ensemble_bank(spark, small_tables).where("n_user_vectors > 0 AND n_movie_vectors > 0").count() == 8
+    best = TR.refit_best_als(spark, small_tables).first()
+    means = [np.mean([r.rmse for r in scores if r.param_id == p]) for p in (0, 1)]
+    assert best.param_id == int(np.argmin(means)) and best.mean_rmse == pytest.approx(min(means))
+
+    monkeypatch.setattr(A, "fit_als", None)  # nothing may be fitted from here on
+    report = {r.predictor: r for r in TR.compare_models(spark, small_tables).collect()}
+    assert report["best_als"].rmse == pytest.approx(best.test_rmse)
+    assert all(r.n_scored <= report["best_als"].n_scored for r in report.values())
+    assert sorted(TR.cross_validate_als(spark, small_tables).collect()) == sorted(scores)
+
+    # Each member's score on its held-out fold, by scoring that fold alone.
+    stored = TR.grid_run(spark, small_tables)
+    bank, members = TU.load_packed(spark, stored.tuned.bank_dir)
+    by_setting = {(r.param_id, r.fold): r for r in scores}
+    for f in range(4):
+        alone = {r.model_id: r for r in B.member_rmse(stored.split.where(f"fold = {f}"), bank).collect()}
+        for m in members.where(f"fold = {f}").collect():
+            want, got = alone[m.model_id], by_setting[m.param_id, f]
+            assert (got.n_rows, got.n_unpredicted, got.rmse) == (want.n_rows, want.n_unpredicted, pytest.approx(want.rmse))
+
+    run = {(r.stage, r.metric): r.value for r in TR.tuning_run_report(spark, small_tables).collect()}
+    assert run["input", "n_train"] + run["input", "n_test"] == run["input", "n_rows"]
+    for p in (0, 1):
+        assert sum(run[f"fold_{p}_{f}", "n_rows"] for f in range(4)) == run["input", "n_train"]
+    assert run["best", "rmse"] == run["best_als", "rmse"]
+    assert run["blend", "n_scored"] == run["ensemble_test", "n_complete"]
+
+
+def test_new_ratings_are_scored_by_a_stored_run(spark, small_tables, monkeypatch):
+    first = TR.score_new_ratings(spark, small_tables).collect()
+    monkeypatch.setattr(A, "fit_als", None)
+    assert sorted(map(repr, TR.score_new_ratings(spark, small_tables).collect())) == sorted(map(repr, first))
+    _, new = TR.by_arrival(spark.read.parquet(f"{small_tables}/movie_ratings.parquet"))
+    assert len(first) == new.count() > 0
+    assert any(r.blend is not None for r in first)
+    assert all(r.best_als is not None for r in first if r.blend is not None)
+
+
+def test_stopped_tuning_goes_on_where_it_was(spark, small_tables, tmp_path, monkeypatch):
+    split = TR.write_splits(spark, spark.read.parquet(f"{small_tables}/movie_ratings.parquet"), SP.FIVE_WAYS, 1, str(tmp_path))
+    fit, fits = A.fit_als, []
+
+    def failing(*args):
+        fits.append(args)
+        if len(fits) == 3:
+            raise RuntimeError("stopped")
+        return fit(*args)
+
+    monkeypatch.setattr(A, "fit_als", failing)
+    settings = [TU.Setting(0, 2, 1.0, 1)]
+    with pytest.raises(RuntimeError, match="stopped"):
+        TU.cross_validate(spark, split, settings, 4, str(tmp_path), parallelism=1)
+    done = len(fits) - 1  # all but the one that failed
+    run = TU.cross_validate(spark, split, settings, 4, str(tmp_path), parallelism=1)
+    assert len(fits) - 1 == 4 and done >= 2
+    assert run.scores.count() == run.members.count() == 4
