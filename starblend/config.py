@@ -5,13 +5,21 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Largest estimated size, in bytes, of a join side that is broadcast to every
 # executor. Above it the join shuffles and relies on adaptive skew handling.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def sized(table: DataFrame, row_bytes: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``table`` marked for broadcast if its counted rows, of about ``row_bytes`` each,
+    fit into ``max_bytes``. The other side's rows of a frequent key then stay spread out;
+    beyond the bound the join shuffles."""
+    return F.broadcast(table) if table.count() * row_bytes <= max_bytes else table
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder jobs write to: the session's checkpoint folder.
 

@@ -5,11 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starblend.config import DEFAULT_BROADCAST_BYTES
-
-
-def _bounded(table: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    return F.broadcast(table) if table.count() * 64 <= max_bytes else table
+from starblend.config import sized
 
 
 def average_predictors(old: DataFrame, new: DataFrame, shrink: float = 10.0) -> tuple[DataFrame, dict[str, Column]]:
@@ -23,15 +19,14 @@ def average_predictors(old: DataFrame, new: DataFrame, shrink: float = 10.0) ->
     """
     mean = F.lit(old.agg(F.avg("rating")).first()[0]).cast("double")
     movies = old.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    movies = _bounded(
-        movies.select(
-            "movie_id",
-            (F.col("s") / F.col("n")).alias("movie_mean"),
-            ((F.col("s") - F.col("n") * mean) / (F.col("n") + shrink)).alias("a"),
-        )
+    movies = movies.select(
+        "movie_id",
+        (F.col("s") / F.col("n")).alias("movie_mean"),
+        ((F.col("s") - F.col("n") * mean) / (F.col("n") + shrink)).alias("a"),
     )
+    movies = sized(movies, 64)
     rest = F.sum(F.col("rating") - mean - F.col("a")) / (F.count(F.lit(1)) + shrink)
     users = old.join(movies, "movie_id").groupBy("user_id").agg(rest.alias("b"))
-    rows = new.join(movies, "movie_id", "left").join(_bounded(users), "user_id", "left")
+    rows = new.join(movies, "movie_id", "left").join(sized(users, 64), "user_id", "left")
     offsets = mean + F.coalesce("a", F.lit(0.0)) + F.coalesce("b", F.lit(0.0))
     return rows, {"mean": mean, "movie_mean": F.col("movie_mean"), "offsets": offsets}

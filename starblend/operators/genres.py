@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starblend.config import DEFAULT_BROADCAST_BYTES
+from starblend.config import sized
 from starblend.operators.feed import latest_per_pair
 
 UNKNOWN = "unknown"
@@ -21,17 +21,11 @@ def genre_names(genres: str) -> Column:
     return F.coalesce(F.array_distinct(F.filter(clean, lambda g: g != "")), F.array().cast("array<string>"))
 
 
-def bounded(movies: DataFrame, row_bytes: int = 256, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``movies`` marked for broadcast if its counted rows fit into ``max_bytes``.
-    Then the rows of a popular movie are never brought together."""
-    return F.broadcast(movies) if movies.count() * row_bytes <= max_bytes else movies
-
-
 def per_genre(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Each row once for each ``genre`` of its movie, 'unknown' if it has none."""
     named = movies.select("movie_id", genre_names("genres").alias("genres")).where(F.size("genres") > 0)
     genres = F.coalesce("genres", F.array(F.lit(UNKNOWN)))
-    return rows.join(bounded(named), "movie_id", "left").select(*rows.columns, F.explode(genres).alias("genre"))
+    return rows.join(sized(named, 256), "movie_id", "left").select(*rows.columns, F.explode(genres).alias("genre"))
 
 
 def error_by_genre(scored: DataFrame, movies: DataFrame) -> DataFrame:

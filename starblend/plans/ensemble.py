@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starblend.config import sized
 from starblend.functions import vectors as V
 from starblend.functions.batched import COMBINER_NAMES, combine_all
 from starblend.operators import bank as B
@@ -218,7 +219,7 @@ def blend_error_by_popularity(spark: SparkSession, root: str) -> DataFrame:
     err = F.pow(F.col("rating") - V.weighted_sum("predictions", w), 2)
     scored = (
         B.labeled_examples(ratings, bank)
-        .join(popularity.select("movie_id", "band"), "movie_id")
+        .join(sized(popularity.select("movie_id", "band"), 32), "movie_id")
         .groupBy("band")
         .agg(F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg(err)).alias("rmse"))
     )
@@ -317,39 +318,35 @@ def best_setting(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _metric(stage, metric: str, value) -> Column:
-    stage = F.lit(stage) if isinstance(stage, str) else stage
-    return F.struct(
-        stage.alias("stage"),
-        F.lit(metric).alias("metric"),
-        F.col(value).cast("double").alias("value"),
-    )
-
-
 def ensemble_report_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The stored ensemble's run report as (stage, metric, value) rows."""
-    ratings = T.ratings(spark, root)
+    """The stored ensemble's run report as (stage, metric, value) rows. The ratings are
+    read and scored once, and every metric is a column of one aggregate."""
     bank = load_bank(spark, root)
-    w = stored_weights(spark, root, bank.members)
-    inp = ratings.agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_scorable")
-    ).select(
-        F.inline(F.array(_metric("input", "n_rows", "n_rows"), _metric("input", "n_scorable", "n_scorable")))
-    )
-    stage = F.concat(F.lit("member_"), F.col("model_id").cast("string"))
-    members = B.member_rmse(ratings, bank).select(
-        F.inline(F.array(_metric(stage, "n_unpredicted", "n_unpredicted"), _metric(stage, "rmse", "rmse")))
-    )
-    coverage = B.ensemble_coverage(ratings, bank).select(
-        F.inline(F.array(_metric("ensemble", "n_complete", "n_complete")))
-    )
-    rows = B.labeled_examples(ratings, bank)
-    name = F.col("predictor")
-    values = predictor_values(rows, w)
-    preds = score_predictors(values, {n: F.col(n) for n in PREDICTORS}).select(
-        F.inline(F.array(_metric(name, "n_scored", "n_scored"), _metric(name, "rmse", "rmse")))
+    weights = stored_weights(spark, root, bank.members)
+    rating = F.col("rating")
+    scored = B.score_rows(T.ratings(spark, root).select("user_id", "movie_id", "rating"), bank, "left")
+    vector = F.when(rating.isNotNull() & V.is_complete("predictions", bank.size), F.col("predictions"))
+    values = scored.select("rating", "predictions", vector.alias("vector")).select(
+        "*", V.weighted_sum("vector", weights).alias("blend"), combine_all("vector").alias("_c")
     )
-    return inp.unionByName(members).unionByName(coverage).unionByName(preds)
+    members = {f"member_{m}": F.get("predictions", F.lit(j)) for j, m in enumerate(bank.members)}
+    predictors = {"blend": F.col("blend")} | {n: F.col("_c")[n] for n in COMBINER_NAMES}
+    counts = {"n_rows": F.count(F.lit(1)), "n_scorable": F.count("rating"), "n_complete": F.count("vector")}
+    sums = [c.alias(n) for n, c in counts.items()]
+    for name, value in (members | predictors).items():
+        error = rating - value
+        sums.append(F.struct(F.count(error).alias("c"), F.sum(error * error).alias("s")).alias(name))
+
+    def cell(stage: str, metric: str, value: Column) -> Column:
+        return F.struct(F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), value.cast("double").alias("value"))
+
+    cells = [cell("input", n, F.col(n)) for n in ("n_rows", "n_scorable")]
+    cells.append(cell("ensemble", "n_complete", F.col("n_complete")))
+    for name in members | predictors:
+        n = F.col(name)["c"]
+        cells.append(cell(name, "n_unpredicted", F.col("n_scorable") - n) if name in members else cell(name, "n_scored", n))
+        cells.append(cell(name, "rmse", F.when(n > 0, F.sqrt(F.col(name)["s"] / n))))
+    return values.agg(*sums).select(F.inline(F.array(*cells)))
 
 
 def ensemble_report(spark: SparkSession, root: str) -> DataFrame:
