@@ -160,7 +160,7 @@ def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> tuple
     """An encoder of whole texts to 32-bit little-endian ids. Each match of
     ``pattern`` is encoded by itself."""
     pairs = BytePairs(ranks)
-    return pairs, TextEncoder(lambda part: array("I", pairs.encode(part.encode())).tobytes(), pattern)
+    return pairs, TextEncoder(lambda part: array("I", pairs.encode(part.encode())).tobytes(), pattern, held=500_000)
 
 
 _ENCODERS: dict[int, tuple[BytePairs, TextEncoder]] = {}

@@ -18,9 +18,6 @@ import regex
 # How the byte-level tokenizers split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# How many results each cache holds; about 200 MB in all for a process.
-HELD = 500_000
-
 _SPACE_BEFORE_SPACE = re.compile(r" \s")
 _BORDER = re.compile(r" (?=\S)")
 
@@ -48,11 +45,12 @@ class Cache(dict):
 
 
 class TextEncoder:
-    """Encodes whole texts, given how to encode one part to bytes."""
+    """Encodes whole texts, given how to encode one part to bytes. Each of its two
+    caches holds at most ``held`` results, 250,000 of which take about 50 MB."""
 
-    def __init__(self, encode: Callable[[str], bytes], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, encode: Callable[[str], bytes], pattern: str = SPLIT_PATTERN, held: int = 250_000) -> None:
         split = regex.compile(pattern).findall
-        part = Cache(encode, HELD).__getitem__
+        part = Cache(encode, held).__getitem__
         self.stretch = lambda text: b"".join(map(part, split(text)))
         # The usual pattern keeps a space and the letters after it in one part.
         one_part = pattern == SPLIT_PATTERN
@@ -61,7 +59,7 @@ class TextEncoder:
             whole = one_part and text.isascii() and text.isalpha()
             return part(" " + text) if whole else self.stretch(" " + text)
 
-        self.after_space = Cache(spaced, HELD).__getitem__
+        self.after_space = Cache(spaced, held).__getitem__
 
     def __call__(self, text: str) -> bytes:
         first, *rest = stretches(text)
