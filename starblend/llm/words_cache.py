@@ -46,9 +46,9 @@ class Cache(dict):
 
 class TextEncoder:
     """Encodes whole texts, given how to encode one part to bytes. Each of its two
-    caches holds at most ``held`` results, 250,000 of which take about 50 MB."""
+    caches holds at most ``held`` results, about 100 MB."""
 
-    def __init__(self, encode: Callable[[str], bytes], pattern: str = SPLIT_PATTERN, held: int = 250_000) -> None:
+    def __init__(self, encode: Callable[[str], bytes], pattern: str = SPLIT_PATTERN, held: int = 500_000) -> None:
         split = regex.compile(pattern).findall
         part = Cache(encode, held).__getitem__
         self.stretch = lambda text: b"".join(map(part, split(text)))
