@@ -9,7 +9,8 @@ endpoint, at most ``reach`` characters apart.
 
 The parts of a text are intervals of characters. They are joined by a sweep over
 their sorted starts, once forwards and once backwards, that remembers where the
-nearest part of the other sort ended. All of it is a column expression: nothing is
+nearest part of the other sort ended. Parts may stand inside one another, as a
+password does in a connection string. All of it is a column expression: nothing is
 shuffled, and every row of a table is judged by its own text.
 """
 
@@ -23,6 +24,16 @@ IDENTIFIER = r"""(?i:\b(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|acce
 ENDPOINT = r"""(?i:\b(?:https?|ftps?|sftp|ssh|s3|redis|amqp|mongodb|mysql|postgres(?:ql)?|jdbc:[a-z]+)://)[^\x00-\x20"'<>]+"""
 # A run of 20 or more characters with a digit, a small and a capital letter.
 RANDOM = r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# Names and paths can make a run look random: user_name=AnnaSmith42, or the title of a
+# page in its address. So runs are taken whole only outside identifiers and endpoints,
+# and group 1 is empty for what is passed over.
+ALONE = rf"{ENDPOINT}|{IDENTIFIER}|((?<![A-Za-z0-9+/_=-])(?![A-Za-z0-9+/_=-]*(?:{IDENTIFIER}|{ENDPOINT})){RANDOM})"
+# Anywhere, a value after its separator counts (but not a port with a path), and so do 20
+# letters and digits on end.
+VALUE = (
+    r"""(?<=[:=\x20"'])(?!//|[0-9]{1,5}/)(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}"""
+    r"|(?<![A-Za-z0-9])(?=[a-z0-9]*[A-Z])(?=[A-Z0-9]*[a-z])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{20,}"
+)
 
 # Kinds in the order in which spans with the same start are listed.
 PLAIN = ["assign", "access", "hex"]
@@ -75,7 +86,8 @@ def _is_secret(rank: Column) -> Column:
 
 def _sweep(parts: Column, reach: int, forwards: bool) -> Column:
     """Mark each weak part that has a complementary part within reach on the side
-    the sweep comes from, and drop weak parts that overlap one already passed."""
+    the sweep comes from, or overlapping it, and drop weak parts that lie within a
+    part of their own sort."""
     sign = 1 if forwards else -1
     near, far = ("start", "stop") if forwards else ("stop", "start")
     nowhere = F.lit(-(1 << 30))
@@ -88,14 +100,15 @@ def _sweep(parts: Column, reach: int, forwards: bool) -> Column:
     def step(done: Column, part: Column) -> Column:
         secret = _is_secret(part["rank"])
         begin, end = part[near] * sign, part[far] * sign
-        passed = F.greatest(done["secret"], done["other"])
-        hidden = (part["rank"] >= len(PLAIN)) & (begin < passed)
-        linked = part["linked"] | (begin - F.when(secret, done["other"]).otherwise(done["secret"]) <= reach)
+        same = F.when(secret, done["secret"]).otherwise(done["other"])
+        across = F.when(secret, done["other"]).otherwise(done["secret"])
+        covered = (part["rank"] >= len(PLAIN)) & (end <= same)
+        linked = part["linked"] | (begin - across <= reach)
         kept = F.struct(part["start"].alias("start"), part["rank"].alias("rank"), part["stop"].alias("stop"), linked.alias("linked"))
         return F.struct(
-            F.when(secret & ~hidden, F.greatest(done["secret"], end)).otherwise(done["secret"]).alias("secret"),
-            F.when(~secret & ~hidden, F.greatest(done["other"], end)).otherwise(done["other"]).alias("other"),
-            F.when(hidden, done["parts"]).otherwise(F.array_append(done["parts"], kept)).alias("parts"),
+            F.when(secret, F.greatest(done["secret"], end)).otherwise(done["secret"]).alias("secret"),
+            F.when(secret, done["other"]).otherwise(F.greatest(done["other"], end)).alias("other"),
+            F.when(covered, done["parts"]).otherwise(F.array_append(done["parts"], kept)).alias("parts"),
         )
 
     return F.aggregate(parts, first, step, lambda done: done["parts"])
@@ -104,7 +117,10 @@ def _sweep(parts: Column, reach: int, forwards: bool) -> Column:
 def linked_spans(text: Column, plain: Column, reach: int = REACH) -> Column:
     """``plain`` and the weak candidates of ``text`` that complementary parts confirm."""
     weak = F.concat(
-        _matches(text, RANDOM, "secret"), _matches(text, IDENTIFIER, "identifier"), _matches(text, ENDPOINT, "endpoint")
+        _matches(text, ALONE, "secret", value_group=1, least=1),
+        _matches(text, VALUE, "secret"),
+        _matches(text, IDENTIFIER, "identifier"),
+        _matches(text, ENDPOINT, "endpoint"),
     )
     parts = F.transform(
         F.array_sort(F.concat(plain, weak)),
