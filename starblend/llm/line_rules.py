@@ -3,8 +3,8 @@
 Menus, licence notes and other boilerplate stand in many documents of one host.
 Each line is normalised (A-Z in lower case, digits as 0, white space as one space)
 and hashed, and the distinct documents of its host that have it are counted. Lines
-in more documents than a limit are taken out, and a document that this leaves with
-too little text is rejected.
+in more than a share of the host's documents are taken out, and a document that this
+leaves with too little text is rejected.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from starblend.llm.statistics import DIGITS, counts, lines
 from starblend.llm.storage import sized, stored
 from starblend.llm.text import NOT_SPACE, Block, blocks, mix
 
-# A line in more documents of a host than this is boilerplate there.
-MAX_DOCUMENTS = 100
+# A line in more than this share of a host's documents is boilerplate there, unless it
+# is in no more than this many.
+MAX_SHARE = 0.02
+MAX_DOCUMENTS = 5
 # A document must keep this share of its words, and this many.
 LEAST_SHARE = 0.3
 LEAST_WORDS = 20
@@ -69,6 +71,7 @@ def apply_rules(
     text_column: str = "text",
     host_column: str = "source",
     max_documents: int = MAX_DOCUMENTS,
+    max_share: float = MAX_SHARE,
     least_share: float = LEAST_SHARE,
     least_words: int = LEAST_WORDS,
 ) -> DataFrame:
@@ -89,16 +92,23 @@ def apply_rules(
     read = stored(source.mapInArrow(_read, f"{schema}, line_keys array<long>, line_words array<int>"), "lines")
 
     # A document counts once for a line, so its keys are made distinct before they are spread out.
+    host = F.xxhash64("host").alias("host_key")
+    limits = stored(
+        read.groupBy(host).count().select("host_key", F.greatest(F.lit(max_documents), max_share * F.col("count")).alias("most")),
+        "line-limits",
+    )
     frequent = stored(
-        read.select("host", F.explode(F.array_distinct("line_keys")).alias("key"))
-        .groupBy(F.xxhash64("host", "key").alias("frequent"))
+        read.select(host, F.explode(F.array_distinct("line_keys")).alias("key"))
+        .groupBy("host_key", "key")
         .count()
         .where(F.col("count") > max_documents)
-        .select("frequent"),
+        .join(sized(limits, 32), "host_key")
+        .where(F.col("count") > F.col("most"))
+        .select(F.xxhash64("host_key", "key").alias("frequent")),
         "frequent-lines",
     )
     every = read.select("id", "host", F.inline(F.arrays_zip("line_keys", "line_words"))).select(
-        F.col("id").alias("cut_id"), F.xxhash64("host", "line_keys").alias("key"), "line_words"
+        F.col("id").alias("cut_id"), F.xxhash64(F.xxhash64("host"), "line_keys").alias("key"), "line_words"
     )
     cut = (
         every.join(sized(frequent, 32), F.col("key") == F.col("frequent"))

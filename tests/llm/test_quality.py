@@ -54,6 +54,19 @@ def test_lines_repeated_by_a_host_are_taken_out(spark):
     assert apply_rules(docs.limit(0)).count() == 0
 
 
+def test_line_limit_follows_the_size_of_the_host(spark):
+    def words(i, n):
+        return " ".join(f"w{i}x{k}" for k in range(n)).translate(str.maketrans("0123456789", "abcdefghij"))
+
+    menu = words(9999, 30)
+    # The menu is in all 8 documents of a small host, in 30 of 1,000 and in 15 of 1,000.
+    hosts = {"small": (8, 8), "often": (1000, 30), "seldom": (1000, 15), None: (8, 8)}
+    rows = [(f"{words(i, 25)}\n{menu}" if i < k else words(i, 25), h) for h, (n, k) in hosts.items() for i in range(n)]
+    docs = spark.createDataFrame([(i, t, h) for i, (t, h) in enumerate(rows)], "doc_id long, text string, source string")
+    cut = Counter(rows[r.doc_id][1] for r in apply_rules(docs).collect() if "\n" in rows[r.doc_id][0] and r.n_left_words == 25)
+    assert cut == {"small": 8, "often": 30, None: 8}
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     # made-up prose against made-up junk (repeated words, symbols)
