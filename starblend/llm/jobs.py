@@ -81,7 +81,7 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Judge all documents by simple rules and by how much boilerplate they hold."""
-    return apply_rules(read_table(spark, root, "documents"))
+    return apply_rules(read_table(spark, root, "documents")).drop("text")
 
 
 def format_conversations(rows: DataFrame) -> DataFrame:

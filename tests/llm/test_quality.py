@@ -67,6 +67,22 @@ def test_line_limit_follows_the_size_of_the_host(spark):
     assert cut == {"small": 8, "often": 30, None: 8}
 
 
+def test_texts_come_back_without_frequent_lines(spark):
+    rng = random.Random(3)
+    often = ["Home | About 2024", "Ünï cödé © 1", "all rights  reserved"]
+    texts = []
+    for i in range(400):
+        own = [f"é{chr(97 + i % 26)}{chr(97 + i // 26)} {chr(97 + k)}" for k in range(3)]
+        texts.append("\n".join(rng.choice([*own, *often, "", " "]) for _ in range(rng.randrange(9))))
+    # Ids are missing or repeated, and some texts are too.
+    docs = [(None if i % 5 == 0 else i // 2, t) for i, t in enumerate([*texts, None, *texts[:9]])]
+    frame = spark.createDataFrame([(*d, "a") for d in docs], "doc_id long, text string, source string").repartition(3)
+    want = Counter((i, t if t is None else "\n".join(x for x in t.split("\n") if x not in often)) for i, t in docs)
+    got = apply_rules(frame, max_documents=30).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == want
+    assert all(r.n_left_words == len(SPACE.findall(r.text or "")) for r in got)
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     # made-up prose against made-up junk (repeated words, symbols)
