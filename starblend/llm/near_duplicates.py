@@ -187,6 +187,8 @@ def near_duplicate_groups(
     classes = stored(filled.groupBy("digest").agg(F.min("id").alias("rep")), "classes")
     firsts = filled.join(classes, [filled["digest"] == classes["digest"], filled["id"] == classes["rep"]], "left_semi")
     banded = firsts.select("id", "n_shingles", F.explode("bands").alias("key"))
+    # If a table repeats rows, an even number of equal hashes cancels out in ``members``,
+    # but not in ``weight``. Its terms have 40 bits, so that the sum cannot overflow.
     buckets = (
         banded.groupBy("key")
         .agg(
@@ -194,10 +196,11 @@ def near_duplicate_groups(
             F.min("id").alias("low"),
             F.max("id").alias("high"),
             F.bit_xor(F.xxhash64("id")).alias("members"),
+            F.sum(F.shiftright(F.xxhash64("id"), 24)).alias("weight"),
             F.sum("n_shingles").alias("total"),
         )
         .where("n > 1")
-        .groupBy("n", "low", "high", "members", "total")
+        .groupBy("n", "low", "high", "members", "weight", "total")
         .agg(F.min("key").alias("key"))
         .select(
             "key",

@@ -94,3 +94,18 @@ def test_long_chain_of_links_has_one_root(spark):
     links = spark.range(60).selectExpr("id + 1 a", "id b").union(spark.range(100, 105).selectExpr("id a", "id + 1 b"))
     got = {r.id: r.root for r in smallest_reachable(links).collect()}
     assert got == {**{i: 0 for i in range(1, 61)}, **{i: 100 for i in range(101, 106)}}
+
+
+def test_repeated_rows_lose_no_links(spark):
+    # Two bands only, so that many links are found in one of them alone.
+    rng, rows = random.Random(2), []
+    for group in range(300):
+        for member in range(4):
+            words = [f"g{group}w{k}" for k in range(120)]
+            words[rng.randrange(5, 115)] = f"m{member}"
+            rows.append((10 * group + member, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once, twice = (
+        {(r.doc_id, r.component_id) for r in near_duplicate_groups(d, bands=2, rows=2).collect()} for d in (docs, docs.union(docs))
+    )
+    assert once == twice
