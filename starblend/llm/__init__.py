@@ -3,6 +3,6 @@
 Each module holds one operator with its own general interface: credential
 search, sharding, token files, near-duplicate grouping, line-frequency rules,
 chat formatting, a quality classifier, word-piece counts, benchmark
-decontamination and byte-pair encoding. ``jobs`` applies them to the tables of a
-corpus folder.
+decontamination, byte-pair encoding, web archives, a manifest with proofs and
+collapsing of periodic text. ``jobs`` applies them to the tables of a corpus folder.
 """

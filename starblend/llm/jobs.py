@@ -1,8 +1,8 @@
 """The operators applied to the tables of a corpus folder.
 
-``documents`` has doc_id, text and source, ``benchmark`` item_id and text,
-``labels`` doc_id and quality, ``conversations`` conv_id, turn, role and text. Each
-job reads its whole table. Tokenizer files are found in the folder that the
+``documents`` has doc_id, text, source, lang and n_chars, ``benchmark`` item_id and
+text, ``labels`` doc_id and quality, ``conversations`` conv_id, turn, role and text,
+``pages`` page_id, url and html. Each job reads its whole table. Tokenizer files are found in the folder that the
 environment variable TOKENIZER_DIR names, unless a path is given.
 """
 
@@ -19,11 +19,14 @@ from starblend.llm.byte_pairs import read_ranks, round_trip_digests
 from starblend.llm.credentials import PLAIN, linked_spans, plain_spans, spelled
 from starblend.llm.decontamination import benchmark_hits, contaminated
 from starblend.llm.line_rules import apply_rules
+from starblend.llm.manifest import row_digest
 from starblend.llm.near_duplicates import near_duplicate_groups
+from starblend.llm.periodic_runs import collapse_runs
 from starblend.llm.piece_counts import piece_counts
 from starblend.llm.quality_classifier import THRESHOLD, RuleModel, fit_rules, score_texts
 from starblend.llm.sharding import assign_shards
 from starblend.llm.token_files import id_width, read_token_files, write_token_files
+from starblend.llm.web_archives import page_id, read_archives, write_archives
 from starblend.sources.tables import read_table
 
 SHARDS = 40
@@ -141,3 +144,45 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
     """Encode all documents with byte pairs, decode them, and return digests of both."""
     return round_trip_digests(read_table(spark, root, "documents"), read_ranks(ranks or tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives, read these back, and return what each page's
+    record says. Fails if a record is damaged."""
+    path = run_dir(spark, "page-archives")
+    write_archives(read_table(spark, root, "pages"), path)
+    found = read_archives(spark, path, payloads=False)
+    damaged = F.raise_error(F.concat(F.lit("damaged record: "), F.col("problem")))
+    return found.where("record_type <> 'warcinfo' or problem is not null").select(
+        page_id(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.when(F.col("problem").isNull(), F.col("record_type")).otherwise(damaged.cast("string")).alias("record_type"),
+        page_id(F.col("refers_to")).alias("refers_to"),
+    )
+
+
+def document_digest(text: Column) -> Column:
+    """Digest of a row of ``documents`` with ``text`` as its text."""
+    return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+
+def collapse_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Collapse the periodic runs of all documents, and return each document's number of
+    runs, the one with the most periods, and digests of its runs and of its new text."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+
+    def before(a: Column, b: Column) -> Column:
+        more = b["length"] * a["period"] - a["length"] * b["period"]
+        return F.coalesce(*(F.nullif(F.signum(x), F.lit(0.0)) for x in (more, a["start"] - b["start"], a["period"] - b["period"])), F.lit(0.0)).cast("int")
+
+    best = F.get(F.array_sort("runs", before), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), lines.alias("lines"), "text").select(
+        "doc_id",
+        "n_runs",
+        "best.*",
+        F.floor(F.expr("1000 * best.length div best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"),
+    )
