@@ -18,9 +18,9 @@ def brute(words, least=24, repeats=3):
             while end < n and words[end] == words[end - period]:
                 end += 1
             start = at - period
-            smaller = any(all(words[i] == words[i - p] for i in range(start + p, end)) for p in range(1, period))
-            if end - start >= max(least, repeats * period) and not smaller:
-                found.append((start, end - start, period))
+            if end - start >= max(least, repeats * period):
+                if not any(all(words[i] == words[i - p] for i in range(start + p, end)) for p in range(1, period)):
+                    found.append((start, end - start, period))
             at = max(end, at + 1)
     return sorted(found, key=lambda r: (r[0], r[2]))
 
