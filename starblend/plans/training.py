@@ -36,7 +36,6 @@ TRAIN_ALS_SETTING = TU.Setting(0, rank=8, reg_param=0.1, max_iter=10)
 DEV_SETTING = TU.Setting(0, rank=8, reg_param=1.0, max_iter=1)
 DEV_WEIGHTS = (0.2, 0.4, 0.4)
 CUTOFF = "2014-01-01 00:00:00 UTC"
-PREDICTORS = ["best_als", "blend", *COMBINER_NAMES]
 
 
 def train_als(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +98,7 @@ class Run:
     split: DataFrame
     settings: list[TU.Setting]
     seed: int
-    tuned: TU.TuningRun | None  # None if no row fell into a fold
+    tuned: TU.TuningRun
 
     @property
     def train(self) -> DataFrame:
@@ -115,9 +114,12 @@ class Run:
         return next(s for s in self.settings if s.param_id == best_id), mean_rmse
 
     def best_vectors(self) -> tuple[DataFrame, DataFrame]:
-        """User and movie vectors of the best setting fitted on all folds."""
+        """User and movie vectors of the best setting fitted on all folds; none if these
+        are empty."""
 
         def fit() -> DataFrame:
+            if self.train.isEmpty():
+                return self.spark.createDataFrame([], A.FACTORS_BY_SIDE)
             s, _ = self.best()
             return A.factors_by_side(A.fit_als(self.train, s.rank, s.reg_param, s.max_iter, self.seed))
 
@@ -143,8 +145,7 @@ def tune(
 ) -> Run:
     """Split the rows and fit every setting on every fold, or take up the run in ``out``."""
     split = write_splits(spark, ratings, weights, seed, out)
-    trained = not split.where(F.col("fold").isNotNull()).isEmpty()
-    tuned = TU.cross_validate(spark, split, settings, len(weights) - 1, out, seed, parallelism) if trained else None
+    tuned = TU.cross_validate(spark, split, settings, len(weights) - 1, out, seed, parallelism)
     return Run(spark, out, split, settings, seed, tuned)
 
 
@@ -205,18 +206,8 @@ def refit_best_als(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _untrained_report(spark: SparkSession, n_rows: int) -> DataFrame:
-    """No predictor scores any of the test rows."""
-    return spark.createDataFrame(
-        [(p, n_rows, 0, None) for p in PREDICTORS],
-        "predictor string, n_rows bigint, n_scored bigint, rmse double",
-    )
-
-
 def score_run(run: Run) -> DataFrame:
     """The run's best model, blender and five combiners scored on its test rows."""
-    if run.tuned is None:
-        return _untrained_report(run.spark, run.test.count())
     best_row = TU.score_model(run.test, *run.best_vectors()).select(
         F.lit("best_als").alias("predictor"),
         "n_rows",
@@ -248,7 +239,7 @@ def compare(
     blender and the five combiners on the test set. Writes the report, the
     best model, the ensemble bank and the blender under ``out``, and takes up there
     what an earlier call with the same arguments left. Without training
-    rows there is only the report, which counts the test rows."""
+    rows nothing is predicted."""
     run = tune(spark, ratings, settings, weights, out, seed, parallelism)
     return storage.written_once(spark, out, "report", lambda: score_run(run).coalesce(1))
 
@@ -262,7 +253,7 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
 def tuning_run_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole run as (stage, metric, value) rows: input sizes, every fold's score, the
     best setting, how many training and test rows all members predict, and each
-    predictor's test error. Needs a row in at least one fold."""
+    predictor's test error, null where nothing was scored."""
     run = grid_run(spark, root)
     predictors = compare_models(spark, root)
 
@@ -303,8 +294,6 @@ def score_new_ratings(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> D
     run = grid_run(spark, root, old)
     rows = new.select("user_id", "movie_id", "rating", "ts")
     missing = F.lit(None).cast("double")
-    if run.tuned is None:
-        return rows.select("*", missing.alias("best_als"), missing.alias("blend"))
     users, movies = (side.withColumn("model_id", F.lit(0)) for side in run.best_vectors())
     best = B.score_rows(rows, B.pack_bank(users, movies, [0]), "left")
     best = best.select(*rows.columns, F.get("predictions", F.lit(0)).alias("best_als"))

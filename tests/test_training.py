@@ -231,3 +231,20 @@ def test_stopped_tuning_goes_on_where_it_was(spark, small_tables, tmp_path, monk
     run = TU.cross_validate(spark, split, settings, 4, str(tmp_path), parallelism=1)
     assert len(fits) - 1 == 4 and done >= 2
     assert run.scores.count() == run.members.count() == 4
+
+
+def test_tuning_without_usable_ratings(spark, tmp_path):
+    root = sf_dir("sf0.001")
+    spark.read.parquet(f"{root}/movie_ratings.parquet").where("rating is null").write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    spark.read.parquet(f"{root}/als_grid.parquet").write.parquet(str(tmp_path / "als_grid.parquet"))
+    empty = str(tmp_path)
+    scores = TR.cross_validate_als(spark, empty).collect()
+    assert len(scores) == 32 and {(r.n_rows, r.n_unpredicted, r.rmse) for r in scores} == {(0, 0, None)}
+    members = TR.train_ensemble_bank(spark, empty).collect()
+    assert len(members) == 32 and {(r.n_user_vectors, r.n_movie_vectors) for r in members} == {(0, 0)}
+    (best,) = TR.refit_best_als(spark, empty).collect()
+    assert (best.param_id, best.mean_rmse, best.n_test, best.test_rmse) == (0, None, 0, None)
+    assert {(r.n_rows, r.n_scored, r.rmse) for r in TR.compare_models(spark, empty).collect()} == {(0, 0, None)}
+    report = {(r.stage, r.metric): r.value for r in TR.tuning_run_report(spark, empty).collect()}
+    assert report["input", "n_rows"] == 0 and report["blend", "rmse"] is None
+    assert TR.score_new_ratings(spark, empty).count() == 0
