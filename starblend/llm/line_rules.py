@@ -119,7 +119,7 @@ def apply_rules(
     """Judge every document and take the boilerplate of its host out of its text.
 
     Returns (id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, n_left_words, kept, text). ``text`` is without the lines above the
+    base_failed, kept, n_left_words, text). ``text`` is without the lines above the
     limit, and ``n_left_words`` counts its words; the other counts are of the text as it
     was. ``base_failed`` marks texts of under 20 words, or with over 30% of their words
     in repeated runs of eight. A null or empty text has no words and fails. A missing
@@ -168,7 +168,7 @@ def apply_rules(
         F.col("id").alias(id_column),
         *COUNTS,
         base_failed.alias("base_failed"),
-        "n_left_words",
         (~base_failed & enough).alias("kept"),
+        "n_left_words",
         F.col("text").alias(text_column),
     )
