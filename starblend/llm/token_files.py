@@ -26,6 +26,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,6 +35,10 @@ from starblend.llm.prefix_sums import partition_bases
 from starblend.llm.storage import stored
 from starblend.llm.words_cache import TextEncoder
 
+# Text that goes into one file. Spark reads a file back as one row, which must stay below
+# 2 GB, and a text's ids take up to twice its bytes.
+FILE_BYTES = 128 << 20
+
 # Stands for a missing document id.
 NO_ID = -(1 << 63)
 
@@ -89,46 +94,61 @@ def _encoder(key: int, tokenizer_json: str, width: int) -> TextEncoder:
     return _ENCODERS[key]
 
 
+def _file_bounds(ids: DataFrame, files: int) -> np.ndarray:
+    """The smallest ids of all files but the first, so that files hold about as many rows.
+    Only ids are moved for this."""
+    firsts = ids.repartitionByRange(files, "id").groupBy(F.spark_partition_id()).agg(F.min("id").alias("id"))
+    return np.sort(np.array([row["id"] for row in firsts.collect()], dtype=np.int64))[1:]
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
     tokenizer_json: str,
     id_column: str = "doc_id",
     text_column: str = "text",
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Encode all texts and write them to the new folder ``path``.
 
     ``tokenizer_json`` is the content of a byte-level tokenizer's file. Strings of
     special tokens in a text are ordinary text. A null text is an empty one, and has
     only its end id. Rows without an id come first and are stored as ``NO_ID``; rows
-    with the same id stay next to each other. An empty table gives no document. Files
-    hold one shuffle partition each, which should stay well below 2 GB.
+    with the same id stay next to each other. An empty table gives no document. There is
+    a file for each ``file_bytes`` of text, and at least one for each task that can run
+    at once. Texts are encoded where they are, and only their token ids are put in order.
     """
     width = id_width(tokenizer_json)
-    shared = docs.sparkSession.sparkContext.broadcast((hash(tokenizer_json), tokenizer_json))
+    context = docs.sparkSession.sparkContext
+    source = docs.select(
+        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
+    )
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bounds = _file_bounds(source.select("id"), max(context.defaultParallelism, -(-size // file_bytes)))
+    shared = context.broadcast((hash(tokenizer_json), tokenizer_json))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(*shared.value, width)
-        doc_ids, offsets, total = array("q"), array("q"), 0
         for batch in batches:
-            encoded = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder(text.as_py())
-                doc_ids.append(doc_id)
-                offsets.append(total)
-                total += len(ids) // width + 1
-                encoded.append(ids)
-            yield pa.RecordBatch.from_arrays([pa.array(encoded, pa.binary())], names=["value"])
-        if doc_ids:
-            table = doc_ids + offsets + array("q", (total, len(doc_ids)))
+            file = np.searchsorted(bounds, batch.column(0).to_numpy(), side="right")
+            encoded = pa.array([encoder(text.as_py()) for text in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(file, pa.int32()), batch.column(0), encoded], names=["file", "id", "ids"])
+
+    def with_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ids as they are, then where each document starts."""
+        doc_ids, sizes = [], []
+        for batch in batches:
+            doc_ids.append(batch.column(0).to_numpy())
+            sizes.append(pc.binary_length(batch.column(1)).to_numpy() // width + 1)
+            yield pa.RecordBatch.from_arrays([batch.column(1)], names=["value"])
+        if sum(map(len, doc_ids)):
+            ends = np.cumsum(np.concatenate(sizes), dtype=np.int64)
+            table = np.concatenate([*doc_ids, [0], ends[:-1], [ends[-1], len(ends)]]).astype("<i8")
             yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], names=["value"])
 
-    source = docs.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
-    )
-    ordered = source.repartitionByRange("id").sortWithinPartitions("id")
-    rows = ordered.mapInArrow(run, "value binary").select(F.col("value").cast("string"))
-    rows.write.option("lineSep", "\0" * width).option("compression", "none").text(path)
+    encoded = source.mapInArrow(encode, "file int, id long, ids binary").repartitionById(len(bounds) + 1, "file")
+    rows = encoded.select("id", "ids").sortWithinPartitions("id").mapInArrow(with_table, "value binary")
+    rows.select(F.col("value").cast("string")).write.option("lineSep", "\0" * width).option("compression", "none").text(path)
 
 
 def read_token_files(spark: SparkSession, path: str, width: int, id_column: str = "doc_id") -> DataFrame:

@@ -77,7 +77,7 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     library = Tokenizer.from_str(content)
     library.encode_special_tokens = True
     path = str(tmp_path / "tokens")
-    token_files.write_token_files(docs, path, content)
+    token_files.write_token_files(docs, path, content, file_bytes=2000)
     assert token_files.id_width(content) == 2
     want, start = [], 0
     for i, t in sorted((-1 if r.doc_id is None else r.doc_id, r.text or "") for r in docs.collect()):
@@ -90,7 +90,7 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += r.n_tokens
     assert [r.doc_id for r in got if r.doc_id is not None] == sorted(i for i, *_ in want if i >= 0)
     mapped = [token_files.parse(np.memmap(f, np.uint8, "r"), 2) for f in sorted((tmp_path / "tokens").glob("part-*")) if f.stat().st_size]
-    assert sum(len(f.tokens) for f in mapped) == start
+    assert sum(len(f.tokens) for f in mapped) == start and len(mapped) > 3
     empty = str(tmp_path / "empty")
     token_files.write_token_files(docs.limit(0), empty, content)
     assert token_files.read_token_files(spark, empty, 2).count() == 0
