@@ -44,17 +44,26 @@ class Borders(dict):
         return result
 
 
+# Words share their first bytes with many others. The tables of so many of these first
+# bytes are held, and words with them only append to a table.
+HEAD_BYTES = 6
+HEADS = 200_000
+
+
 class BytePairs:
     """Encoder for a vocabulary in which a token's rank is its id, every single
     byte is a token, and any other token joins two tokens of lower rank."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
         self.longest = max(map(len, ranks))
         self.joined: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         self.borders = Borders(self._fits, 1 << 20)
+        self.heads: dict[bytes, list[int]] = {}
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
             if len(token) > 1:
                 # Later tokens are not in ``joined`` yet, so this is the state just before the merge.
@@ -91,8 +100,14 @@ class BytePairs:
     def extend(self, data: bytes, last: list[int], stop: int) -> None:
         """Add to ``last``, which has the last tokens of the shorter prefixes of
         ``data``, those of the prefixes up to length ``stop``."""
-        find, fits, longest = self.ranks.get, self.borders, self.longest
+        find, fits, longest, start = self.ranks.get, self.borders, self.longest, 0
         for end in range(len(last), stop + 1):
+            # Only one token is valid, so it may be looked for in any order. Often it is the
+            # one before with a byte more.
+            token = find(data[start:end])
+            if token is not None and (not start or fits[last[start] << 32 | token]):
+                last.append(token)
+                continue
             for start in range(end - 1, max(0, end - longest) - 1, -1):
                 token = find(data[start:end])
                 if token is not None and (not start or fits[last[start] << 32 | token]):
@@ -111,7 +126,18 @@ class BytePairs:
         return found[::-1]
 
     def encode(self, data: bytes) -> list[int]:
-        last = [-1]
+        token = self.ranks.get(data)
+        if token is not None:
+            return [token]
+        head = data[:HEAD_BYTES]
+        last = self.heads.get(head)
+        if last is None:
+            last = [-1]
+            self.extend(head, last, len(head))
+            if len(self.heads) >= HEADS:
+                self.heads.clear()
+            self.heads[head] = last
+        last = last.copy()
         self.extend(data, last, len(data))
         return self.ids(last, len(data))
 
@@ -224,9 +250,13 @@ def round_trip_digests(
         [("id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
     )
 
+    decimals: list[str] = []
+
     def row(pairs: BytePairs, encoder: TextEncoder, text: str) -> tuple:
+        if not decimals:
+            decimals.extend(map(str, range(len(pairs.tokens))))
         ids = np.frombuffer(encoder(text), dtype="<u4").tolist()
-        decimal = " ".join(map(str, ids)).encode()
+        decimal = " ".join([decimals[i] for i in ids]).encode()
         return len(ids), sha256(decimal).hexdigest(), sha256(pairs.decode(ids)).hexdigest()
 
     source = docs.select(F.col(id_column).cast("long"), F.col(text_column))

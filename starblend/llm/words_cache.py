@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import islice
 
 import regex
 
@@ -29,7 +30,7 @@ def stretches(text: str) -> list[str]:
 
 class Cache(dict):
     """Results of ``encode`` for short strings. At most ``limit`` are held, and then
-    it starts anew, so its memory is bounded whatever the texts hold."""
+    the older half goes, so its memory is bounded whatever the texts hold."""
 
     def __init__(self, encode: Callable[[str], bytes], limit: int) -> None:
         super().__init__()
@@ -39,7 +40,8 @@ class Cache(dict):
         result = self.encode(key)
         if len(key) <= 64:
             if len(self) >= self.limit:
-                self.clear()
+                for old in list(islice(self, self.limit // 2)):
+                    del self[old]
             self[key] = result
         return result
 
