@@ -35,9 +35,9 @@ from starblend.llm.prefix_sums import partition_bases
 from starblend.llm.storage import stored
 from starblend.llm.words_cache import TextEncoder
 
-# Text that goes into one file. Spark reads a file back as one row, which must stay below
-# 2 GB, and a text's ids take up to twice its bytes.
-FILE_BYTES = 128 << 20
+# Text that goes into one file. Spark reads a file back as one row, of which a task holds
+# some copies; a text's ids take up to twice its bytes.
+FILE_BYTES = 32 << 20
 
 # Stands for a missing document id.
 NO_ID = -(1 << 63)
