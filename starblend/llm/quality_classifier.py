@@ -138,9 +138,9 @@ def fit_rules(
     )
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     labelled = texts.join(F.broadcast(labels), F.col("id") == F.col("label_id")).select("id", "text", "label")
-    # The id column carries the label along, two ids per document.
-    rows = text_features(labelled.select((2 * F.col("id") + F.col("label").cast("long")).alias("doc_id"), "text"))
-    rows = stored(rows.withColumn("label", F.pmod("id", F.lit(2)).cast("double")), "labelled-statistics")
+    # The fit needs no ids, so each text goes by its label.
+    rows = text_features(labelled.select(F.col("label").cast("long").alias("doc_id"), "text"))
+    rows = stored(rows.withColumn("label", F.col("id").cast("double")), "labelled-statistics")
     n, good = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if not 0 < good < n:
         share = (good + 1) / (n + 1)
