@@ -12,8 +12,10 @@ the columns of ``documents``.
     tokens         encodes the texts and checks that decoding restores them
 
 Null and empty texts pass every stage that does not judge them by their content; an
-empty table passes all of them. Rows without an id are kept by the stages that
-compare documents by id. Columns besides doc_id and text are carried along.
+empty table passes all of them. Quality and benchmark passages are judged row by row, by
+id and text, so rows without an id or with a repeated one go only for what they say
+themselves. Near duplicates are told by id: rows of one id stay or go together, and rows
+without an id stay. Columns besides doc_id and text are carried along.
 """
 
 from __future__ import annotations
@@ -31,24 +33,34 @@ from starblend.llm.storage import sized, stored
 from starblend.sources.tables import read_table
 
 
-def without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``dropped``."""
-    dropped = stored(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), name)
-    return docs.join(sized(dropped, 32), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+# Tells rows apart by id and text, whatever either holds. No table has such a column.
+ROW = "__row_of_pipeline"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str, name: str) -> DataFrame:
+    """``docs`` less the rows whose ``key`` is in ``dropped``."""
+    dropped = stored(dropped.select(F.col(key).alias(f"{ROW}_dropped")).distinct(), name)
+    return docs.join(sized(dropped, 32), F.col(key) == F.col(f"{ROW}_dropped"), "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    scores = score_texts(docs, quality_model(spark, docs, sf_dir))
-    return without(docs, scores.where(F.col("score") < THRESHOLD), "low-quality")
+    rows = keyed(docs)
+    scores = score_texts(rows, quality_model(spark, docs, sf_dir), ROW)
+    return without(rows, scores.where(F.col("score") < THRESHOLD), ROW, "low-quality").drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return without(docs, near_duplicate_groups(docs).where("not kept"), "near-duplicates")
+    return without(docs, near_duplicate_groups(docs).where("not kept"), "doc_id", "near-duplicates")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    hits = benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
-    return without(docs, hits.where(contaminated()), "contaminated")
+    rows = keyed(docs)
+    hits = benchmark_hits(rows, read_table(spark, sf_dir, "benchmark"), ROW)
+    return without(rows, hits.where(contaminated()), ROW, "contaminated").drop(ROW)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
