@@ -90,7 +90,7 @@ def _encoder(key: int, tokenizer_json: str, width: int) -> TextEncoder:
             return array(kind, [token.id for token in tokenize(spelled)]).tobytes()
 
         _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(encode)
+        _ENCODERS[key] = TextEncoder(encode, held=250_000)
     return _ENCODERS[key]
 
 
