@@ -19,6 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starblend.llm.scans import bound, running
+
 TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -53,13 +55,17 @@ CONTROL = r"([<\[])(\\*)(\||/?s>|/?INST\]|</?SYS>>)"
 ESCAPED = r"([<\[])\\(\\*)(\||/?s>|/?INST\]|</?SYS>>)"
 
 
-def fingerprint(record: Column) -> Column:
-    """Hash of the nested field paths of a variant; types and values don't count."""
+def _field_paths(record: Column) -> Column:
     shape = F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT<|ARRAY<)\w+(\(\d+,\s*\d+\))?", "")
     for old, new in (("OBJECT<", "{"), ("ARRAY<", "["), (" ", "")):
         shape = F.replace(shape, F.lit(old), F.lit(new))
     # Closing brackets are all ">"; the opening ones tell the layouts apart.
-    return F.xxhash64(shape)
+    return shape
+
+
+def fingerprint(record: Column) -> Column:
+    """Hash of the nested field paths of a variant; types and values don't count."""
+    return F.xxhash64(_field_paths(record))
 
 
 def _known(layout: Layout) -> Column:
@@ -96,6 +102,15 @@ def canonical_turns(record: Column) -> Column:
     )
 
 
+def unknown_layouts(records: DataFrame, record_column: str = "record") -> DataFrame:
+    """What ``LAYOUTS`` lacks: (fields, n_records, example) for each set of field paths that
+    selects no mapping, with one such record as JSON. Their records have null turns."""
+    record = F.col(record_column)
+    rows = records.where(record.isNotNull()).select(record.alias("record"), _field_paths(record).alias("fields"), fingerprint(record).alias("mark"))
+    other = rows.where(~F.col("mark").isin(*(_known(layout) for layout in LAYOUTS)))
+    return other.groupBy("fields").agg(F.count("*").alias("n_records"), F.min(F.to_json("record")).alias("example"))
+
+
 def records_of_turns(
     rows: DataFrame, id_column: str = "conv_id", turn_column: str = "turn", role_column: str = "role", text_column: str = "text"
 ) -> DataFrame:
@@ -123,9 +138,10 @@ def unescaped(text: Column) -> Column:
 
 
 def formatted(turns: Column) -> Column:
-    """The training text of a conversation; null and no turns give an empty text."""
+    """The training text of a conversation. Without turns it is empty; null turns, as of a
+    record whose layout is unknown, give null."""
     parts = F.transform(turns, lambda t: F.concat(F.lit(START), escaped(t["role"]), F.lit(TEXT), escaped(t["text"]), F.lit(END)))
-    return F.coalesce(F.array_join(parts, ""), F.lit(""))
+    return F.array_join(parts, "")
 
 
 def read_turns(text: Column) -> Column:
@@ -145,13 +161,15 @@ def loss_mask(text: Column, role: str = "assistant") -> Column:
     ``role``, in characters from 0 and still escaped."""
     parts = F.filter(F.split(text, r"<\|end\|>"), lambda p: p != "")
     head = f"{START}{role}{TEXT}"
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
 
-    def step(done: Column, part: Column) -> Column:
-        span = F.struct((done["at"] + len(head)).alias("start"), (F.length(part) - len(head)).alias("length"))
-        return F.struct(
-            (done["at"] + F.length(part) + len(END)).alias("at"),
-            F.when(F.startswith(part, F.lit(head)), F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"),
-        )
+    def spans(parts: Column) -> Column:
+        stops = running(F.transform(parts, lambda p: F.length(p) + len(END)), lambda a, b: a + b)
+
+        def span(part: Column, stop: Column) -> Column:
+            length = F.length(part)
+            found = F.struct((stop - len(END) - length + len(head)).alias("start"), (length - len(head)).alias("length"))
+            return F.when(F.startswith(part, F.lit(head)), found)
+
+        return F.array_compact(F.zip_with(parts, stops, span))
 
-    return F.aggregate(parts, first, step, lambda done: done["spans"])
+    return bound(parts, spans)

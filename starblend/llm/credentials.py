@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starblend.llm.scans import bound, piece, running, text_blocks
+
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 IDENTIFIER = r"""(?i:\b(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?key_?id))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
 ENDPOINT = r"""(?i:\b(?:https?|ftps?|sftp|ssh|s3|redis|amqp|mongodb|mysql|postgres(?:ql)?|jdbc:[a-z]+)://)[^\x00-\x20"'<>]+"""
@@ -56,17 +58,25 @@ def _matches(text: Column, pattern: str, kind: str, value_group: int = 0, least:
     pieces = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), whole.alias("match"), values.alias("value")
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(NONE).alias("spans"))
+    lengths = F.transform(
+        pieces,
+        lambda p: F.struct(
+            (F.length(p["gap"]) + F.coalesce(F.length(p["match"]), F.lit(0))).alias("both"),
+            F.length(p["match"]).alias("match"),
+            (F.length(p["value"]) >= least).alias("counts"),
+        ),
+    )
+
+    def spans(pieces: Column) -> Column:
+        stops = running(pieces["both"], lambda a, b: a + b)
 
-    def step(done: Column, piece: Column) -> Column:
-        begin = done["at"] + F.length(piece["gap"])
-        stop = begin + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), stop.alias("stop"))
-        spans = F.when(F.length(piece["value"]) >= least, F.array_append(done["spans"], span)).otherwise(done["spans"])
-        return F.struct(stop.alias("at"), spans.alias("spans"))
+        def span(piece: Column, stop: Column) -> Column:
+            start = stop - piece["match"]
+            return F.when(piece["counts"], F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), stop.alias("stop")))
 
-    found = F.aggregate(pieces, start, step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(NONE))
+        return F.array_compact(F.zip_with(pieces, stops, span))
+
+    return F.when(text.rlike(pattern), bound(lengths, spans)).otherwise(F.array().cast(NONE))
 
 
 def plain_spans(text: Column) -> Column:
@@ -91,27 +101,29 @@ def _sweep(parts: Column, reach: int, forwards: bool) -> Column:
     sign = 1 if forwards else -1
     near, far = ("start", "stop") if forwards else ("stop", "start")
     nowhere = F.lit(-(1 << 30))
-    first = F.struct(
-        nowhere.alias("secret"),
-        nowhere.alias("other"),
-        F.array().cast("array<struct<start:int,rank:int,stop:int,linked:boolean>>").alias("parts"),
-    )
 
-    def step(done: Column, part: Column) -> Column:
+    def reached(part: Column) -> Column:
+        secret, end = _is_secret(part["rank"]), part[far] * sign
+        return F.struct(F.when(secret, end).otherwise(nowhere).alias("secret"), F.when(secret, nowhere).otherwise(end).alias("other"))
+
+    def farther(a: Column, b: Column) -> Column:
+        return F.struct(F.greatest(a["secret"], b["secret"]).alias("secret"), F.greatest(a["other"], b["other"]).alias("other"))
+
+    def judged(part: Column, before: Column) -> Column:
         secret = _is_secret(part["rank"])
-        begin, end = part[near] * sign, part[far] * sign
-        same = F.when(secret, done["secret"]).otherwise(done["other"])
-        across = F.when(secret, done["other"]).otherwise(done["secret"])
-        covered = (part["rank"] >= len(PLAIN)) & (end <= same)
-        linked = part["linked"] | (begin - across <= reach)
+        same = F.when(secret, before["secret"]).otherwise(before["other"])
+        across = F.when(secret, before["other"]).otherwise(before["secret"])
+        covered = (part["rank"] >= len(PLAIN)) & (part[far] * sign <= same)
+        linked = part["linked"] | (part[near] * sign - across <= reach)
         kept = F.struct(part["start"].alias("start"), part["rank"].alias("rank"), part["stop"].alias("stop"), linked.alias("linked"))
-        return F.struct(
-            F.when(secret, F.greatest(done["secret"], end)).otherwise(done["secret"]).alias("secret"),
-            F.when(secret, done["other"]).otherwise(F.greatest(done["other"], end)).alias("other"),
-            F.when(covered, done["parts"]).otherwise(F.array_append(done["parts"], kept)).alias("parts"),
-        )
+        return F.when(~covered, kept)
+
+    def sweep(parts: Column) -> Column:
+        start = F.array(F.struct(nowhere.alias("secret"), nowhere.alias("other")))
+        before = F.slice(F.concat(start, running(F.transform(parts, reached), farther)), F.lit(1), F.size(parts))
+        return F.array_compact(F.zip_with(parts, before, judged))
 
-    return F.aggregate(parts, first, step, lambda done: done["parts"])
+    return bound(parts, sweep)
 
 
 def linked_spans(text: Column, plain: Column, reach: int = REACH) -> Column:
@@ -144,17 +156,12 @@ def spelled(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column, mask: str = "[credential]") -> Column:
     """``text`` with every span, or run of overlapping spans, replaced by ``mask``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        pieces = F.concat(done["pieces"], F.array(before, F.lit(mask)))
-        return F.struct(
-            F.greatest(done["at"], span["stop"]).alias("at"),
-            F.when(span["start"] >= done["at"], pieces).otherwise(done["pieces"]).alias("pieces"),
-        )
 
-    whole = F.aggregate(
-        spans, start, step, lambda done: F.concat(F.array_join(done["pieces"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    def covered(spans: Column) -> Column:
+        # Up to where the text before each span, and after the last one, was covered.
+        stops = F.concat(F.array(F.lit(0)), running(spans["stop"], lambda a, b: F.greatest(a, b)))
+        gaps = F.zip_with(stops, F.concat(spans["start"], F.array(F.length(text))), lambda at, to: F.struct(at.alias("at"), to.alias("to")))
+        clear = F.filter(gaps, lambda g: g["to"] >= g["at"])
+        return bound(text_blocks(text), lambda blocks: F.array_join(F.transform(clear, lambda g: piece(blocks, g["at"], g["to"])), mask))
+
+    return F.when(F.size(spans) > 0, bound(spans, covered)).otherwise(text)

@@ -17,12 +17,22 @@ import numpy as np
 from starblend.llm.text import mix
 
 _STEP = 0x9E3779B97F4A7C15
+# Elements whose permutations are held at once. Slots keep their smallest offer, so the
+# slices of a large set add up to the same signature.
+SLICE = 1 << 18
 
 
 def signatures(elements: np.ndarray, owner: np.ndarray, sets: int, slots: int) -> np.ndarray:
     """Signatures (``sets`` x ``slots``, infinite for an empty set) of the sets
     whose 64-bit element hashes are given with the number of the set each is in."""
     best = np.full(sets * slots, np.inf)
+    for low in range(0, len(elements), SLICE):
+        _offer(elements[low : low + SLICE], owner[low : low + SLICE], best, slots)
+    return best.reshape(sets, slots)
+
+
+def _offer(elements: np.ndarray, owner: np.ndarray, best: np.ndarray, slots: int) -> None:
+    """Lower the slots in ``best`` to what the elements offer them."""
     order = np.tile(np.arange(slots, dtype=np.uint16), (len(elements), 1))
     for step in range(slots):
         if not len(elements):
@@ -35,11 +45,10 @@ def signatures(elements: np.ndarray, owner: np.ndarray, sets: int, slots: int) -
         order[:, step] = slot
         value = step + (draw >> np.uint64(32)).astype(np.float64) / 2.0**32
         np.minimum.at(best, owner * slots + slot, value)
-        open_sets = best.reshape(sets, slots).max(axis=1) > step + 1
+        open_sets = best.reshape(-1, slots).max(axis=1) > step + 1
         going = open_sets[owner]
         if not going.all():
             elements, owner, order = elements[going], owner[going], order[going]
-    return best.reshape(sets, slots)
 
 
 def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:

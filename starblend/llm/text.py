@@ -9,6 +9,7 @@ belong to words unless the table says otherwise.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -89,11 +90,20 @@ class Block:
         return start, end, np.searchsorted(self.offsets, start, side="right") - 1
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes of each span, the same wherever it lies."""
-        up, down = _POWERS.upto(len(self.data) + 1)
-        total = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * up[:-1], out=total[1:])
-        return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+        """A 64-bit hash of the bytes of each span, the same wherever it lies. Spans are
+        in the order of their starts and do not overlap."""
+        # One text may be far longer than a block; its spans are hashed a block at a time.
+        cuts = np.searchsorted(start, np.arange(BLOCK_BYTES, len(self.data), BLOCK_BYTES))
+        parts = [slice(a, b) for a, b in pairwise([0, *np.unique(cuts).tolist(), len(start)]) if a < b]
+        found = [_span_hashes(self.data[start[p][0] : end[p][-1]], start[p] - start[p][0], end[p] - start[p][0]) for p in parts]
+        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
+def _span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    up, down = _POWERS.upto(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:-1], out=total[1:])
+    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
 def blocks(texts: pa.Array) -> Iterator[Block]:
