@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starblend.config import run_dir
+from starblend.config import run_dir, shared_dir
 from starblend.operators import feed as FD
+from starblend.operators import history as H
 from starblend.operators import splits as SP
 from starblend.sources import tables as T
 
@@ -82,10 +83,15 @@ def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return FD.approx_rating_quantiles(T.ratings(spark, root))
 
 
+def rating_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Number and mean of the user's and the movie's ratings that had arrived before each
+    rating was made, as training features that do not leak the future."""
+    shared_dir(spark)  # the sorted rows are checkpointed there
+    return H.rating_history(T.ratings(spark, root))
+
+
 def row_index(spark: SparkSession, root: str) -> DataFrame:
     """Feed rows numbered gaplessly in arrival order."""
-    from starblend.config import shared_dir
-
     shared_dir(spark)  # the sorted rows are checkpointed there
     order = [
         F.asc_nulls_first(c) for c in ("ingested_at", "user_id", "movie_id", "ts", "rating")
@@ -191,3 +197,17 @@ PARAM_GRID_SQL = """
 SELECT CAST(param_id AS INT) AS param_id, CAST(rank AS INT) AS rank, reg_param,
        CAST(max_iter AS INT) AS max_iter FROM als_grid
 """
+
+RATING_HISTORY_FEATURES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM movie_ratings WHERE rating IS NOT NULL),
+u AS (
+  SELECT q.user_id, q.ts, count(h.rating) AS user_n, avg(h.rating) AS user_mean
+  FROM (SELECT DISTINCT user_id, ts FROM r WHERE ts IS NOT NULL) q
+  LEFT JOIN r h ON h.user_id = q.user_id AND epoch(h.ingested_at) < q.ts GROUP BY ALL),
+m AS (
+  SELECT q.movie_id, q.ts, count(h.rating) AS movie_n, avg(h.rating) AS movie_mean
+  FROM (SELECT DISTINCT movie_id, ts FROM r WHERE ts IS NOT NULL) q
+  LEFT JOIN r h ON h.movie_id = q.movie_id AND epoch(h.ingested_at) < q.ts GROUP BY ALL)
+SELECT user_id, movie_id, rating, ts, ingested_at, user_n, user_mean, movie_n, movie_mean
+FROM r JOIN u USING (user_id, ts) JOIN m USING (movie_id, ts)
+"""

@@ -9,9 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starblend.config import run_dir
+from starblend.config import run_dir, shared_dir
 from starblend.operators import als as A
 from starblend.operators import backtest as BT
+from starblend.operators import co_rated as CR
 from starblend.operators import feed as FD
 from starblend.operators import fold_in as FI
 from starblend.operators import recommend as R
@@ -109,3 +110,28 @@ def fold_in_new_users(spark: SparkSession, root: str, out: str | None = None, k:
     weights = {int(r["model_id"]): float(r["weight"]) for r in T.blend_weights(spark, root).collect()}
     best = R.recommend_blend(feed, users, movies, {m: s.rank for m, s in members.items()}, weights, k)
     return storage.publish(best, f"{out}/recommendations")
+
+
+def co_rated_movies(spark: SparkSession, root: str) -> DataFrame:
+    """For each movie the ten movies most often liked by the same users: 'people who liked
+    this also liked', without any model."""
+    shared_dir(spark)  # the likes are checkpointed there
+    return CR.co_rated(T.ratings(spark, root))
+
+
+CO_RATED_MOVIES_SQL = """
+WITH latest AS (
+  SELECT user_id, movie_id, arg_max(rating, (ts, ingested_at, rating)) AS rating
+  FROM movie_ratings WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY user_id, movie_id),
+likes AS (SELECT user_id, movie_id FROM latest WHERE rating >= 4),
+n AS (SELECT movie_id, count(*) AS n FROM likes GROUP BY movie_id),
+both_liked AS (
+  SELECT a.movie_id, b.movie_id AS other_id, count(*) AS n_both
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+scored AS (
+  SELECT p.movie_id, other_id, n_both, n_both / (a.n + b.n - n_both + 10) AS score
+  FROM both_liked p JOIN n a ON a.movie_id = p.movie_id JOIN n b ON b.movie_id = p.other_id)
+SELECT movie_id, CAST(place AS INT) AS place, other_id, n_both, score
+FROM (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, other_id) AS place FROM scored)
+WHERE place <= 10
+"""
