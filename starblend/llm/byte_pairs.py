@@ -47,7 +47,9 @@ class Borders(dict):
 # Words share their first bytes with many others. The tables of so many of these first
 # bytes are held, and words with them only append to a table.
 HEAD_BYTES = 6
-HEADS = 200_000
+HEADS = 100_000
+# Results held by each of the two caches of words.
+HELD = 200_000
 
 
 class BytePairs:
@@ -62,7 +64,7 @@ class BytePairs:
         self.longest = max(map(len, ranks))
         self.joined: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
-        self.borders = Borders(self._fits, 1 << 20)
+        self.borders = Borders(self._fits, 1 << 19)
         self.heads: dict[bytes, list[int]] = {}
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
             if len(token) > 1:
@@ -186,7 +188,7 @@ def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> tuple
     """An encoder of whole texts to 32-bit little-endian ids. Each match of
     ``pattern`` is encoded by itself."""
     pairs = BytePairs(ranks)
-    return pairs, TextEncoder(lambda part: array("I", pairs.encode(part.encode())).tobytes(), pattern)
+    return pairs, TextEncoder(lambda part: array("I", pairs.encode(part.encode())).tobytes(), pattern, HELD)
 
 
 _ENCODERS: dict[int, tuple[BytePairs, TextEncoder]] = {}
