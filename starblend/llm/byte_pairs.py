@@ -47,16 +47,16 @@ class Borders(dict):
 # Words share their first bytes with many others. The tables of so many of these first
 # bytes are held, and words with them only append to a table.
 HEAD_BYTES = 6
-HEADS = 100_000
-# Results held by each of the two caches of words.
-HELD = 200_000
+# Results held by each of the two caches of words; the other caches go with it. All take
+# some 350 MB a task, and fewer results take more time.
+HELD = 500_000
 
 
 class BytePairs:
     """Encoder for a vocabulary in which a token's rank is its id, every single
     byte is a token, and any other token joins two tokens of lower rank."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], held: int = HELD) -> None:
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -64,8 +64,9 @@ class BytePairs:
         self.longest = max(map(len, ranks))
         self.joined: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
-        self.borders = Borders(self._fits, 1 << 19)
+        self.borders = Borders(self._fits, 2 * held)
         self.heads: dict[bytes, list[int]] = {}
+        self.most_heads = 2 * held // 5
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
             if len(token) > 1:
                 # Later tokens are not in ``joined`` yet, so this is the state just before the merge.
@@ -136,7 +137,7 @@ class BytePairs:
         if last is None:
             last = [-1]
             self.extend(head, last, len(head))
-            if len(self.heads) >= HEADS:
+            if len(self.heads) >= self.most_heads:
                 self.heads.clear()
             self.heads[head] = last
         last = last.copy()
@@ -184,11 +185,11 @@ class Prefixes:
         return self.pairs.ids(self.last, len(self.data) if end is None else end)
 
 
-def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> tuple[BytePairs, TextEncoder]:
+def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, held: int = HELD) -> tuple[BytePairs, TextEncoder]:
     """An encoder of whole texts to 32-bit little-endian ids. Each match of
     ``pattern`` is encoded by itself."""
-    pairs = BytePairs(ranks)
-    return pairs, TextEncoder(lambda part: array("I", pairs.encode(part.encode())).tobytes(), pattern, HELD)
+    pairs = BytePairs(ranks, held)
+    return pairs, TextEncoder(lambda part: array("I", pairs.encode(part.encode())).tobytes(), pattern, held)
 
 
 _ENCODERS: dict[int, tuple[BytePairs, TextEncoder]] = {}
@@ -211,9 +212,9 @@ def _per_text(shared, schema: pa.Schema, row: Callable) -> Callable:
     return run
 
 
-def _shared(docs: DataFrame, ranks: dict[bytes, int], pattern: str):
+def _shared(docs: DataFrame, ranks: dict[bytes, int], pattern: str, held: int = HELD):
     """Send the vocabulary to the executors once; its size does not depend on the data."""
-    return docs.sparkSession.sparkContext.broadcast((hash((frozenset(ranks.items()), pattern)), ranks, pattern))
+    return docs.sparkSession.sparkContext.broadcast((hash((frozenset(ranks.items()), pattern, held)), ranks, pattern, held))
 
 
 def encode_texts(
@@ -240,6 +241,7 @@ def round_trip_digests(
     id_column: str = "doc_id",
     text_column: str = "text",
     pattern: str = SPLIT_PATTERN,
+    held: int = HELD,
 ) -> DataFrame:
     """Encode and decode every text and return digests of both results:
     (id, n_tokens, ids_sha256, decoded_sha256).
@@ -263,7 +265,7 @@ def round_trip_digests(
 
     source = docs.select(F.col(id_column).cast("long"), F.col(text_column))
     digests = source.mapInArrow(
-        _per_text(_shared(docs, ranks, pattern), schema, row),
+        _per_text(_shared(docs, ranks, pattern, held), schema, row),
         "id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
     )
     return digests.withColumnRenamed("id", id_column)
