@@ -70,7 +70,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return round_trip_digests(docs, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    # Executors still hold memory of the stages before, so caches are smaller than usual.
+    return round_trip_digests(docs, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")), held=200_000)
 
 
 STAGES = [
