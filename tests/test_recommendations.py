@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,32 @@ def test_best_columns_equal_sorting():
     assert list(zip(row.tolist(), column.tolist(), place.tolist())) == want
 
 
+def test_search_skips_far_groups_but_no_movie():
+    """Made-up vectors: more than all users are scored with, some of them equal, one not finite."""
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(4000, 5)) * [3, 1, 1, 0.2, 0.1] + 1
+    vectors[500:600] = vectors[:100]
+    vectors[7] = np.nan
+    users = np.vstack([rng.normal(size=(60, 5)), np.zeros((1, 5))])
+    index = R._indexed(np.arange(4000) * 3, vectors, size=16, n_outer=50)
+    assert len(index.radii) > 100
+    movies = {5: index}
+    scores = users @ vectors.T
+    best = np.argsort(-scores, axis=1)
+    # The last but one has seen whatever is far out, others their very best movies.
+    rated = [own[:u].tolist() for u, own in enumerate(best)]
+    rated[59] = index.ids[index.outer].tolist()
+    frame = pd.DataFrame({"user_id": range(61), "features": list(users), "rated": [[3 * m for m in own] if u != 59 else own for u, own in enumerate(rated)]})
+    found = pd.concat(list(R._top(frame, movies, 10)))
+    for u in range(61):
+        seen = set(frame["rated"][u])
+        exact = [float(sum(a * b for a, b in zip(users[u], v))) for v in vectors]
+        want = sorted((-round(s, 9), 3 * m) for m, s in enumerate(exact) if math.isfinite(s) and 3 * m not in seen)[:10]
+        own = found[found.user_id == u].sort_values("place")
+        assert own["movie_id"].tolist() == [m for _, m in want]
+        assert own["score"].tolist() == pytest.approx([-s for s, _ in want], abs=1e-8)
+
+
 def test_readers_see_the_last_complete_edition(spark, tmp_path):
     table = str(tmp_path / "table")
     with pytest.raises(FileNotFoundError):
