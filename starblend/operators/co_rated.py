@@ -8,6 +8,7 @@ that different tasks count.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,9 @@ DAMPING = 10
 BLOCK = 1024
 # Pairs that a task counts before it passes them on.
 PAIRS = 1 << 22
+# Pairs that one task adds up and ranks. They grow with the square of a heavy rater's
+# likes and take few bytes when shuffled, so tasks are sized by their number.
+SUMMED = 1 << 20
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +51,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(movies[a]), pa.array(movies[b]), pa.array(n)], names=["a", "b", "n"])
 
 
-def liked_together(likes: DataFrame, block: int = BLOCK) -> DataFrame:
+def liked_together(likes: DataFrame, block: int = BLOCK, summed: int = SUMMED) -> DataFrame:
     """(a, b, n_both) for movies a < b that ``n_both`` users like, from distinct
     ``likes(user_id, movie_id)``."""
     # A user's list is no longer than the movies are many.
@@ -56,7 +60,10 @@ def liked_together(likes: DataFrame, block: int = BLOCK) -> DataFrame:
     blocks = lists.select("user_id", "movies", F.explode(starts).alias("start")).repartition("user_id", "start")
     rest = F.slice("movies", F.col("start") + 1, F.size("movies"))
     counted = blocks.select(rest.alias("movies"), F.lit(block).alias("heads")).mapInArrow(_pairs, "a long, b long, n long")
-    return counted.groupBy("a", "b").agg(F.sum("n").alias("n_both"))
+    own = F.col("n") * (F.col("n") - 1) / 2
+    n_pairs = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).agg(F.coalesce(F.sum(own), F.lit(0.0))).first()[0]
+    tasks = max(likes.sparkSession.sparkContext.defaultParallelism, math.ceil(n_pairs / summed))
+    return counted.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.sum("n").alias("n_both"))
 
 
 def co_rated(feed: DataFrame, k: int = 10, liked: float = LIKED, damping: int = DAMPING, block: int = BLOCK) -> DataFrame:
