@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from conftest import duck, sf_dir
 from starblend.operators import backtest as BT
+from starblend.operators import bank as B
+from starblend.operators import co_rated as CR
 from starblend.operators import recommend as R
 from starblend.plans import landing as L
 from starblend.plans import recommendations as RC
@@ -183,3 +185,34 @@ def test_new_users_get_vectors_and_movies(spark, tmp_path):
     (bank,) = (tmp_path / "out").glob("ensemble-*")
     stored, _, _ = storage.load_bank(spark, str(bank))
     assert stored.count() == sum(map(len, users.values()))
+
+
+def test_co_rated_tasks_grow_with_the_pairs(spark):
+    likes = spark.createDataFrame([(u, m) for u in range(4) for m in range(40)], "user_id long, movie_id long")
+    pairs = CR.liked_together(likes, summed=100)
+    assert pairs.rdd.getNumPartitions() == 32  # 4 * 780 pairs
+    assert {tuple(r) for r in pairs.collect()} == {(a, b, 4) for b in range(40) for a in range(b)}
+
+
+def test_cold_start_shuffles_only_ids_by_movie(spark):
+    users = spark.createDataFrame([(0, 1, [1.0])], "model_id int, user_id long, features array<float>")
+    bank = B.pack_bank(users, users.withColumnRenamed("user_id", "movie_id"), [0], max_broadcast_bytes=0)
+    pairs = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2)], "user_id long, movie_id long")
+    found = B.cold_start(pairs, bank)
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 2 and "user_id" in joins[0] and "movie_id" in joins[1]
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 0, "movie"), (2, 1, 0, "user"), (2, 2, 0, "both")}
+
+
+def test_similar_movies_of_a_large_catalogue(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(R.OUTER + 500, 4)).astype(np.float32)
+    frame = pd.DataFrame({"model_id": 0, "movie_id": range(len(vectors)), "features": vectors.tolist()})
+    factors = spark.createDataFrame(frame, "model_id int, movie_id long, features array<float>")
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, -np.inf)
+    want = -np.sort(-cosines, axis=1)[:, :3]
+    got = {(r.movie_id, r.place): r.similarity for r in R.similar(factors, k=3).collect()}
+    assert len(got) == want.size
+    assert all(abs(s - want[m, place - 1]) < 1e-9 for (m, place), s in got.items())
