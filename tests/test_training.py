@@ -1,5 +1,6 @@
 """Model fitting and tuning: properties, since a fitted model has no SQL form."""
 
+import time
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -248,3 +249,19 @@ def test_tuning_without_usable_ratings(spark, tmp_path):
     report = {(r.stage, r.metric): r.value for r in TR.tuning_run_report(spark, empty).collect()}
     assert report["input", "n_rows"] == 0 and report["blend", "rmse"] is None
     assert TR.score_new_ratings(spark, empty).count() == 0
+
+
+def test_at_most_the_last_fits_stay_cached(spark, tmp_path):
+    rows = [(u, m, float(1 + (u + m) % 5), u % 2) for u in range(30) for m in range(12) if (u * m) % 3]
+    split = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, fold int").repartition(2).checkpoint()
+
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+
+    before = cached()
+    settings = [TU.Setting(i, 2, 0.1, 3) for i in range(4)]
+    TU.fit_fold_models(spark, split, settings, 2, str(tmp_path), 1, parallelism=1)
+    deadline = time.monotonic() + 20
+    while len(cached() - before) > 4 and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert len(cached() - before) <= 4  # users and movies of two of the eight models
