@@ -265,3 +265,19 @@ def test_at_most_the_last_fits_stay_cached(spark, tmp_path):
     while len(cached() - before) > 4 and time.monotonic() < deadline:
         time.sleep(0.2)
     assert len(cached() - before) <= 4  # users and movies of two of the eight models
+
+
+def test_stored_members_form_a_bank_without_a_second_copy(spark, tmp_path):
+    from starblend.sources import storage
+
+    folder = str(tmp_path)
+    for m in (0, 2):
+        vectors = spark.createDataFrame([("user", 5, [1.0 + m]), ("movie", 7, [2.0])], A.FACTORS_BY_SIDE)
+        storage.written_once(spark, folder, storage.member_table(m), lambda v=vectors: v)
+    members = spark.createDataFrame([(0, 0, 0), (1, 0, 1), (2, 0, 2)], "model_id int, param_id int, fold int")
+    storage.save_listed_bank(spark, folder, [0, 2], members, f"{folder}/bank")
+    users, movies, stored = storage.load_bank(spark, f"{folder}/bank")
+    assert sorted(map(tuple, users.collect())) == [(0, 5, [1.0]), (2, 5, [3.0])]
+    assert sorted(map(tuple, movies.collect())) == [(0, 7, [2.0]), (2, 7, [2.0])]
+    assert stored.count() == 3
+    assert {p.parent.name for p in tmp_path.glob("bank/**/*.parquet")} == {"listed_vectors", "member_models"}
