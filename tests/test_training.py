@@ -281,3 +281,29 @@ def test_stored_members_form_a_bank_without_a_second_copy(spark, tmp_path):
     assert sorted(map(tuple, movies.collect())) == [(0, 7, [2.0]), (2, 7, [2.0])]
     assert stored.count() == 3
     assert {p.parent.name for p in tmp_path.glob("bank/**/*.parquet")} == {"listed_vectors", "member_models"}
+
+
+@pytest.fixture
+def scored_in_parts(spark, monkeypatch):
+    """Rating rows and a bank's tables, small but cut into parts by user."""
+    rng = np.random.default_rng(3)
+    monkeypatch.setattr(B, "VECTORS_AT_ONCE", 100)
+    rows = [(u, m, float(rng.integers(1, 6)), (u + m) % 2) for u in range(20) for m in range(9)]
+    users = [(m, u, rng.normal(size=2).tolist()) for m in (0, 1) for u in range(18 + m)]
+    movies = [(m, v, rng.normal(size=2).tolist()) for m in (0, 1) for v in range(8)]
+    return (
+        spark.createDataFrame(rows, "user_id long, movie_id long, rating double, fold int"),
+        spark.createDataFrame(users, "model_id int, user_id long, features array<float>"),
+        spark.createDataFrame(movies, "model_id int, movie_id long, features array<float>"),
+    )
+
+
+def test_fold_scores_of_parts_add_up(scored_in_parts):
+    rows, users, movies = scored_in_parts
+    folds = {0: 0, 1: 1}
+    parts = list(B.user_parts(rows, users, movies, [0, 1]))
+    assert len(parts) > 1 and sum(own.count() for own, _ in parts) == rows.count()
+    got = B.report_by_parts(parts, lambda own, bank: TU.score_folds(own, bank, folds), "model_id").collect()
+    want = TU.score_folds(rows, B.pack_bank(users, movies, [0, 1]), folds).collect()
+    assert {r.model_id: r[1:3] for r in got} == {r.model_id: r[1:3] for r in want}
+    assert {r.model_id: r.rmse for r in got} == pytest.approx({r.model_id: r.rmse for r in want})
