@@ -307,3 +307,11 @@ def test_fold_scores_of_parts_add_up(scored_in_parts):
     want = TU.score_folds(rows, B.pack_bank(users, movies, [0, 1]), folds).collect()
     assert {r.model_id: r[1:3] for r in got} == {r.model_id: r[1:3] for r in want}
     assert {r.model_id: r.rmse for r in got} == pytest.approx({r.model_id: r.rmse for r in want})
+
+
+def test_blender_fitted_in_parts_is_the_same(spark, scored_in_parts):
+    rows, users, movies = scored_in_parts
+    complete = (B.complete_rows(own, bank) for own, bank in B.user_parts(rows, users, movies, [0, 1]))
+    got = {r.model_id: r.weight for r in BL.fit_ridge(spark, complete, [0, 1]).collect()}
+    whole = B.complete_rows(rows, B.pack_bank(users, movies, [0, 1]))
+    assert got == pytest.approx({r.model_id: r.weight for r in BL.fit_ridge(spark, whole, [0, 1]).collect()})
