@@ -315,3 +315,9 @@ def test_blender_fitted_in_parts_is_the_same(spark, scored_in_parts):
     got = {r.model_id: r.weight for r in BL.fit_ridge(spark, complete, [0, 1]).collect()}
     whole = B.complete_rows(rows, B.pack_bank(users, movies, [0, 1]))
     assert got == pytest.approx({r.model_id: r.weight for r in BL.fit_ridge(spark, whole, [0, 1]).collect()})
+
+
+def test_new_ratings_scored_in_parts_are_the_same(spark, small_tables, monkeypatch):
+    whole = TR.score_new_ratings(spark, small_tables).collect()
+    monkeypatch.setattr(B, "VECTORS_AT_ONCE", 1000)
+    assert sorted(map(repr, TR.score_new_ratings(spark, small_tables).collect())) == sorted(map(repr, whole))
