@@ -321,3 +321,20 @@ def test_new_ratings_scored_in_parts_are_the_same(spark, small_tables, monkeypat
     whole = TR.score_new_ratings(spark, small_tables).collect()
     monkeypatch.setattr(B, "VECTORS_AT_ONCE", 1000)
     assert sorted(map(repr, TR.score_new_ratings(spark, small_tables).collect())) == sorted(map(repr, whole))
+
+
+def test_fits_over_many_rows_run_one_at_a_time(spark, tmp_path, monkeypatch):
+    running, most = [], []
+
+    def fit(*args):
+        running.append(1)
+        most.append(len(running))
+        time.sleep(0.3)
+        running.pop()
+
+    monkeypatch.setattr(A, "fit_als", fit)
+    monkeypatch.setattr(A, "factors_by_side", lambda model: spark.createDataFrame([("user", 1, [1.0])], A.FACTORS_BY_SIDE))
+    monkeypatch.setattr(TU, "ROWS_AT_ONCE", 5)
+    split = spark.createDataFrame([(u, 1, 3.0, u % 2) for u in range(4)], "user_id long, movie_id long, rating double, fold int")
+    TU.fit_fold_models(spark, split, [TU.Setting(i, 1, 0.1, 1) for i in range(2)], 2, str(tmp_path), 1)
+    assert len(most) == 4 and max(most) == 1
