@@ -3,7 +3,7 @@ measured size allows it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starblend.config import DEFAULT_BROADCAST_BYTES, run_dir
@@ -20,6 +20,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def single_row_batches(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that hands rows to Python one by one. Rows that hold
+    whole files would otherwise be gathered first, as many as a task reads."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    return session
+
+
 def sized(df: DataFrame, row_bytes: int, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if its rows take at most ``limit`` bytes;
     otherwise leave it to a shuffle join."""

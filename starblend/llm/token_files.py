@@ -31,13 +31,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starblend.config import run_dir
 from starblend.llm.prefix_sums import partition_bases
-from starblend.llm.storage import stored
+from starblend.llm.storage import single_row_batches
 from starblend.llm.words_cache import TextEncoder
 
 # Text that goes into one file. Spark reads a file back as one row, of which a task holds
 # some copies; a text's ids take up to twice its bytes.
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20
+
+# Documents whose ids a task holds before it passes them on.
+ROWS_AT_ONCE = 500
 
 # Stands for a missing document id.
 NO_ID = -(1 << 63)
@@ -46,6 +50,7 @@ NO_ID = -(1 << 63)
 # visible in Latin-1, and otherwise the next character from U+0100 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = dict(zip((b for b in range(256) if b not in _VISIBLE), range(256, 512)))
+_LETTERS = [chr(BYTE_LETTERS.get(b, b)) for b in range(256)]
 
 _ENCODERS: dict[int, TextEncoder] = {}
 
@@ -86,14 +91,20 @@ def _encoder(key: int, tokenizer_json: str, width: int) -> TextEncoder:
             if part.isascii() and part.isprintable():
                 spelled = part.replace(" ", space)  # the only one of these that isn't visible
             else:
-                spelled = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+                spelled = "".join([_LETTERS[byte] for byte in part.encode()])
             return array(kind, [token.id for token in tokenize(spelled)]).tobytes()
 
         _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(encode, held=250_000)
+        _ENCODERS[key] = TextEncoder(encode, held=350_000)
     return _ENCODERS[key]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at once, so that results are passed on before they pile up."""
+    for batch in batches:
+        yield from (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE))
+
+
 def _file_bounds(ids: DataFrame, files: int) -> np.ndarray:
     """The smallest ids of all files but the first, so that files hold about as many rows.
     Only ids are moved for this."""
@@ -129,7 +140,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(*shared.value, width)
-        for batch in batches:
+        for batch in slices(batches):
             file = np.searchsorted(bounds, batch.column(0).to_numpy(), side="right")
             encoded = pa.array([encoder(text.as_py()) for text in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(file, pa.int32()), batch.column(0), encoded], names=["file", "id", "ids"])
@@ -176,12 +187,14 @@ def read_token_files(spark: SparkSession, path: str, width: int, id_column: str
                     names=["part", "id", "offset", "n_tokens", "ids_crc32"],
                 )
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).where("length > 0")
+    files = single_row_batches(spark).read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).where("length > 0")
     part = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long")
     found = files.select(part.alias("part"), "content").mapInArrow(
         run, "part long, id long, offset long, n_tokens long, ids_crc32 long"
     )
-    found = stored(found, "token-index")
+    index = run_dir(spark, "token-index")
+    found.write.parquet(index)
+    found = spark.read.schema(found.schema).parquet(index)
     bases = partition_bases(found.groupBy("part").agg(F.sum("n_tokens").alias("tokens")), "part", "tokens")
     return found.join(F.broadcast(bases), "part").select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias(id_column),

@@ -29,38 +29,47 @@ def stretches(text: str) -> list[str]:
 
 
 class Cache(dict):
-    """Results of ``encode`` for short strings. At most ``limit`` are held, and then
-    the older half goes, so its memory is bounded whatever the texts hold."""
+    """Results of ``encode`` for short strings. At most ``limit`` are held, so its memory is
+    bounded whatever the texts hold. The newer half is the dictionary itself. When that is
+    full it becomes the older half, of which only what is asked for again stays."""
 
     def __init__(self, encode: Callable[[str], bytes], limit: int) -> None:
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.limit, self.older = encode, limit, {}
 
     def __missing__(self, key: str) -> bytes:
-        result = self.encode(key)
+        result = self.older.get(key)
+        if result is None:
+            result = self.encode(key)
         if len(key) <= 64:
-            if len(self) >= self.limit:
-                for old in list(islice(self, self.limit // 2)):
-                    del self[old]
+            if len(self) >= self.limit // 2:
+                self.older = dict(self)
+                self.clear()
             self[key] = result
         return result
 
 
 class TextEncoder:
-    """Encodes whole texts, given how to encode one part to bytes. Each of its two
-    caches holds at most ``held`` results, about 100 MB."""
+    """Encodes whole texts, given how to encode one part to bytes. It holds at most ``held``
+    stretches with the space before them, and as many parts of others; about 50 MB each
+    for 250,000."""
 
     def __init__(self, encode: Callable[[str], bytes], pattern: str = SPLIT_PATTERN, held: int = 500_000) -> None:
         split = regex.compile(pattern).findall
         part = Cache(encode, held).__getitem__
-        self.stretch = lambda text: b"".join(map(part, split(text)))
         # The usual pattern keeps a space and the letters after it in one part.
         one_part = pattern == SPLIT_PATTERN
 
         def spaced(text: str) -> bytes:
-            whole = one_part and text.isascii() and text.isalpha()
-            return part(" " + text) if whole else self.stretch(" " + text)
+            if one_part and text.isascii() and text.isalpha():
+                return encode(" " + text)
+            first, *rest = split(" " + text)
+            # A word is held once, whether or not a mark follows it.
+            word = first[1:]
+            start = self.after_space(word) if one_part and word.isascii() and word.isalpha() else part(first)
+            return start + b"".join(map(part, rest))
 
+        self.stretch = lambda text: b"".join(map(part, split(text)))
         self.after_space = Cache(spaced, held).__getitem__
 
     def __call__(self, text: str) -> bytes:

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -11,6 +12,8 @@ from starblend.llm import token_files
 from starblend.llm.byte_pairs import SPLIT_PATTERN, BytePairs, Prefixes, encode_texts, read_ranks, round_trip_digests
 from starblend.llm.piece_counts import PieceCounter, piece_counts
 from starblend.llm.sharding import assign_shards, write_shards
+from starblend.llm.storage import single_row_batches
+from starblend.llm.words_cache import Cache
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -138,3 +141,27 @@ def test_shards_are_contiguous_and_balanced(spark, docs, tmp_path):
 
     assert assign_shards(docs, 3).count() == docs.count()
     assert assign_shards(docs.limit(0), 3).count() == 0
+
+
+def test_files_read_as_rows_reach_python_one_by_one(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)], pa.int64())], names=["n"])
+
+    session = single_row_batches(spark)
+    assert [r["n"] for r in session.range(0, 3, 1, 1).mapInArrow(sizes, "n long").collect()] == [1, 1, 1]
+    assert [r["n"] for r in spark.range(0, 3, 1, 1).mapInArrow(sizes, "n long").collect()] == [3]
+
+
+def test_a_full_cache_keeps_what_is_still_asked_for():
+    encoded = []
+
+    def encode(word):
+        encoded.append(word)
+        return word.encode()
+
+    cache = Cache(encode, 4)
+    for k in range(20):
+        assert cache["often"] == b"often" and cache[f"once {k}"] == f"once {k}".encode()
+        assert len(cache) + len(cache.older) <= 4
+    assert encoded.count("often") == 1
