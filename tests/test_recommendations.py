@@ -216,3 +216,23 @@ def test_similar_movies_of_a_large_catalogue(spark):
     got = {(r.movie_id, r.place): r.similarity for r in R.similar(factors, k=3).collect()}
     assert len(got) == want.size
     assert all(abs(s - want[m, place - 1]) < 1e-9 for (m, place), s in got.items())
+
+
+def test_search_looks_at_few_groups_for_similar_movies():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(20_000, 6))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    movies = R._indexed(np.arange(len(vectors)), vectors)
+    users = np.concatenate([vectors[:200], np.zeros((1, 6)), -3 * vectors[:20]])
+    scores = users @ vectors.T
+    least = np.sort(scores, axis=1)[:, -10]
+    found = {}
+    for row, column, place, _ in R._best(users, movies, np.zeros(0, np.int64), 10):
+        found |= dict(zip(zip(row.tolist(), place.tolist()), column.tolist()))
+    for user, own in enumerate(scores):
+        best = np.lexsort((np.arange(len(own)), -own))[:10]
+        assert np.allclose([own[found[user, place]] for place in range(1, 11)], own[best], rtol=1e-12, atol=0)
+    groups = movies.groups
+    reached = groups.reached(vectors[:200], least[:200]).mean()
+    by_radius = (groups.centres @ vectors[:200].T + groups.radii[:, None] >= least[:200]).mean()
+    assert reached < 0.6 * by_radius
