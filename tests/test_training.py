@@ -309,6 +309,17 @@ def test_fold_scores_of_parts_add_up(scored_in_parts):
     assert {r.model_id: r.rmse for r in got} == pytest.approx({r.model_id: r.rmse for r in want})
 
 
+def test_many_rows_are_scored_member_by_member(scored_in_parts, monkeypatch):
+    rows, users, movies = scored_in_parts
+    folds, packed, pack = {0: 0, 1: 1}, [], B.pack_bank
+    whole = TU.score_folds(rows, pack(users, movies, [0, 1]), folds).orderBy("model_id").collect()
+    monkeypatch.setattr(B, "pack_bank", lambda u, m, members: packed.append(members) or pack(u, m, members))
+    got = TU.score_members(rows, users, movies, folds).orderBy("model_id").collect()
+    assert packed == [[0], [1]]
+    assert [r[:3] for r in got] == [r[:3] for r in whole]
+    assert [r.rmse for r in got] == pytest.approx([r.rmse for r in whole])
+
+
 def test_blender_fitted_in_parts_is_the_same(spark, scored_in_parts):
     rows, users, movies = scored_in_parts
     complete = (B.complete_rows(own, bank) for own, bank in B.user_parts(rows, users, movies, [0, 1]))
