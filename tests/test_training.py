@@ -349,3 +349,17 @@ def test_fits_over_many_rows_run_one_at_a_time(spark, tmp_path, monkeypatch):
     split = spark.createDataFrame([(u, 1, 3.0, u % 2) for u in range(4)], "user_id long, movie_id long, rating double, fold int")
     TU.fit_fold_models(spark, split, [TU.Setting(i, 1, 0.1, 1) for i in range(2)], 2, str(tmp_path), 1)
     assert len(most) == 4 and max(most) == 1
+
+
+def test_fits_keep_shuffle_files_of_one_iteration(spark, monkeypatch):
+    intervals = []
+
+    class Watched(A.ALS):
+        def fit(self, rows):
+            intervals.append(self.getCheckpointInterval())
+            return super().fit(rows)
+
+    monkeypatch.setattr(A, "ALS", Watched)
+    rows = spark.createDataFrame([(u, m, 3.0) for u in range(4) for m in range(3)], "user_id long, movie_id long, rating double")
+    assert A.fit_als(rows, 2, 0.1, 3).userFactors.count() == 4
+    assert intervals == [1]
