@@ -236,3 +236,21 @@ def test_search_looks_at_few_groups_for_similar_movies():
     reached = groups.reached(vectors[:200], least[:200]).mean()
     by_radius = (groups.centres @ vectors[:200].T + groups.radii[:, None] >= least[:200]).mean()
     assert reached < 0.6 * by_radius
+
+
+def test_search_has_tasks_of_its_own(spark):
+    tasks = R.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    users = spark.createDataFrame([(u, [1.0 + u]) for u in range(50)], "user_id long, features array<double>")
+    movies = spark.createDataFrame([(m, [1.0 + m]) for m in range(5)], "movie_id long, features array<double>")
+    rated = spark.createDataFrame([(u, 4) for u in range(25)], "user_id long, movie_id long")
+    settings = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        best = R.top_k(rated, users, movies, k=1)
+        assert best.rdd.getNumPartitions() == tasks
+        assert {(r.user_id, r.movie_id) for r in best.collect()} == {(u, 3 if u < 25 else 4) for u in range(50)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
