@@ -254,3 +254,14 @@ def test_search_has_tasks_of_its_own(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_few_users_meet_large_catalogues_in_many_tasks(spark, monkeypatch):
+    blocks, block = {}, R._block
+    monkeypatch.setattr(R, "_block", lambda col, n: blocks.update({col: n}) or block(col, n))
+    users = spark.createDataFrame([(u, [1.0 + u]) for u in range(20)], "user_id long, features array<double>")
+    movies = spark.createDataFrame([(m, [1.0 + m]) for m in range(6)], "movie_id long, features array<double>")
+    rated = spark.createDataFrame([(0, 5)], "user_id long, movie_id long")
+    best = R.top_k(rated, users, movies, k=1, block_size=3, max_broadcast_bytes=0)
+    assert {(r.user_id, r.movie_id) for r in best.collect()} == {(u, 5 if u else 4) for u in range(20)}
+    assert blocks["movie_id"] * blocks["user_id"] >= R.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
