@@ -265,3 +265,18 @@ def test_few_users_meet_large_catalogues_in_many_tasks(spark, monkeypatch):
     best = R.top_k(rated, users, movies, k=1, block_size=3, max_broadcast_bytes=0)
     assert {(r.user_id, r.movie_id) for r in best.collect()} == {(u, 5 if u else 4) for u in range(20)}
     assert blocks["movie_id"] * blocks["user_id"] >= R.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def test_pairs_of_groups_and_users_miss_no_movie():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 5))
+    users = rng.normal(size=(100, 5))
+    users /= np.linalg.norm(users, axis=1)[:, None]
+    movies = R._indexed(np.arange(len(vectors)), vectors)
+    least = np.sort(users @ vectors.T, axis=1)[:, -10] - 1e-9
+    group, user = movies.groups.pairs(users, least)
+    found = set(zip(group.tolist(), user.tolist()))
+    group_of = np.repeat(np.arange(len(movies.groups.radii)), np.diff(movies.starts))
+    place, own = np.nonzero(vectors[movies.order] @ users.T >= least)
+    assert set(zip(group_of[place].tolist(), own.tolist())) <= found
+    assert len(found) < 0.6 * len(movies.groups.radii) * len(users)
